@@ -24,16 +24,11 @@ ACTIVITY_COLUMNS = [
 ]
 
 
-def prepare_trips(raw: DataFrame, bucket_minutes: int = 10) -> DataFrame:
-    """Parse raw journey lines into typed trips with time buckets; drops no row.
-
-    Times are read day-first (``d/M/yyyy H:mm[:ss]``) to the minute, station ids
-    become numbers (``'0361'`` is 361, junk is null) and each end gets the
-    ten-minute bucket it falls in.
-    """
+def parsed_columns(bucket_minutes: int = 10) -> list:
+    """The typed trip columns as expressions over the raw journeys columns."""
     start_ts = parse_trip_time("start_date")
     end_ts = parse_trip_time("end_date")
-    return raw.select(
+    return [
         F.col("rental_id").cast("bigint").alias("rental_id"),
         F.col("duration").cast("bigint").alias("duration_s"),
         F.col("bike_id").cast("bigint").alias("bike_id"),
@@ -46,7 +41,17 @@ def prepare_trips(raw: DataFrame, bucket_minutes: int = 10) -> DataFrame:
         time_bucket(start_ts, bucket_minutes).alias("start_bucket"),
         time_bucket(end_ts, bucket_minutes).alias("end_bucket"),
         F.col("extract_file"),
-    )
+    ]
+
+
+def prepare_trips(raw: DataFrame, bucket_minutes: int = 10) -> DataFrame:
+    """Parse raw journey lines into typed trips with time buckets; drops no row.
+
+    Times are read day-first (``d/M/yyyy H:mm[:ss]``) to the minute, station ids
+    become numbers (``'0361'`` is 361, junk is null) and each end gets the
+    ten-minute bucket it falls in.
+    """
+    return raw.select(*parsed_columns(bucket_minutes))
 
 
 def trip_endpoints(trips: DataFrame, side: str) -> DataFrame:

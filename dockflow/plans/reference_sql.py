@@ -39,7 +39,9 @@ def whole(col: str) -> str:
     return f"CAST(trunc(TRY_CAST(trim({col}) AS DOUBLE)) AS INTEGER)"
 
 
-PARSED = f"""
+def parsed(extra: str = "") -> str:
+    """The ``WITH`` clause ending in ``parsed``; ``extra`` adds raw columns to it."""
+    return f"""
 WITH _p0 AS (
   SELECT *, {trip_time('start_date')} AS _s, {trip_time('end_date')} AS _e FROM journeys
 ), parsed AS (
@@ -49,10 +51,13 @@ WITH _p0 AS (
          {station_id('end_station_id')} AS end_station_id,
          start_station_name, end_station_name,
          {bucket('_s')} AS start_bucket, {bucket('_e')} AS end_bucket,
-         extract_file
+         extract_file{extra}
   FROM _p0
 )"""
 
+
+PARSED = parsed()
+
 WEATHER = f"""
 weather_c AS (
   SELECT trim(src_id) AS src_id, trim(id_type) AS id_t, trim(met_domain_name) AS met_doma,
