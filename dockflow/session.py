@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every dockflow job expects. Adaptive execution re-plans joins and
 #: shuffle sizes at run time and splits skewed partitions; the session zone is
@@ -41,10 +41,41 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
             "(for example an object-store or HDFS folder)")
-    spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name below the checkpoint root for one run of ``name``."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+class RoundStore:
+    """Written tables for the rounds of an iterative job, below the checkpoint root.
+
+    Each round's result is written as Parquet and read back, which cuts the
+    lineage and gives the next round fresh size statistics (a checkpointed
+    plan would carry its parents' size estimates, which multiply round after
+    round). Only this run's own folder is used; rounds older than the previous
+    one are deleted as the job goes on, and the last two stay for the caller.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.base = scratch_path(spark, name)
+        self.count = 0
+
+    def save(self, df: DataFrame) -> DataFrame:
+        path = f"{self.base}/round-{self.count:05d}"
+        df.write.mode("overwrite").parquet(path)
+        if self.count >= 2:
+            self._delete(f"{self.base}/round-{self.count - 2:05d}")
+        self.count += 1
+        return self.spark.read.parquet(path)
+
+    def _delete(self, path: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs.delete(hpath, True)

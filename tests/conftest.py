@@ -38,10 +38,10 @@ def spark():
                .config("spark.driver.memory", "8g"))
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
+    if not os.environ.get("SPARK_CHECKPOINT_DIR_SET"):
+        builder = builder.config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     yield session
 
 
