@@ -125,3 +125,17 @@ def haversine_m(lat1: ColumnLike, lng1: ColumnLike, lat2: ColumnLike, lng2: Colu
     dlmb = F.radians(_c(lng2)) - F.radians(_c(lng1))
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
     return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+
+
+def as_instant(c: ColumnLike) -> Column:
+    """A wall-clock ``timestamp_ntz`` as the ``timestamp`` instant with the same UTC
+    reading, independent of the session zone. Streaming watermarks need instants.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, _c(c)))
+
+
+def as_wall_clock(c: ColumnLike) -> Column:
+    """The inverse of :func:`as_instant`: an instant back to its UTC wall-clock time."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_c(c)), epoch)
