@@ -3,13 +3,17 @@
 from dockflow.functions.columns import (
     calendar_parts,
     fill_counts,
+    as_instant,
+    as_wall_clock,
     haversine_m,
+    micros_to_time,
     parse_report_time,
     parse_station_id,
     parse_trip_time,
     period_start,
     strip_leading_zeros,
     time_bucket,
+    time_micros,
     to_number,
     trimmed,
     whole_minutes,
@@ -18,13 +22,17 @@ from dockflow.functions.columns import (
 __all__ = [
     "calendar_parts",
     "fill_counts",
+    "as_instant",
+    "as_wall_clock",
     "haversine_m",
+    "micros_to_time",
     "parse_report_time",
     "parse_station_id",
     "parse_trip_time",
     "period_start",
     "strip_leading_zeros",
     "time_bucket",
+    "time_micros",
     "to_number",
     "trimmed",
     "whole_minutes",

@@ -14,9 +14,11 @@ ColumnLike = Column | str
 
 # Day-first trip times: d/M/yyyy H:mm with optional :ss (day, month and hour may
 # have one or two digits).
-_TRIP_TIME = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?$"
+TRIP_TIME_FORMAT = "d/M/yyyy H:mm[:ss]"
 # Report times: yyyy-MM-dd HH:mm with optional :ss.
-_REPORT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
+REPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm[:ss]"
+
+_MINUTE_US = 60_000_000
 
 EARTH_RADIUS_M = 6371000.0
 
@@ -30,17 +32,24 @@ def trimmed(c: ColumnLike) -> Column:
     return F.trim(_c(c))
 
 
-def _build_time(text: Column, pattern: str, order: tuple[int, int, int]) -> Column:
-    parts = F.split(text, "[-/ :]")
+def time_micros(c: ColumnLike, fmt: str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock time text, or null.
+
+    The text is trimmed and read with Spark's strict datetime parser, pinned to
+    offset +00:00, so the result never depends on the session time zone or on
+    daylight saving. Text that does not match ``fmt``, or that names an
+    impossible date or time such as 31/02/2023 or 25:00, gives null.
+    """
+    pinned = F.concat(trimmed(c), F.lit(" +0000"))
+    return F.unix_micros(F.try_to_timestamp(pinned, F.lit(fmt + " Z")))
 
-    def part(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i)).cast("int")
 
-    year, month, day = (part(i) for i in order)
-    seconds = F.coalesce(F.try_element_at(parts, F.lit(6)).cast("int"), F.lit(0))
-    # Seconds are validated and then dropped: times are kept to the minute.
-    stamp = F.try_make_timestamp_ntz(year, month, day, part(4), part(5), F.lit(0))
-    return F.when(text.rlike(pattern) & (seconds < 60), stamp)
+def micros_to_time(micros: ColumnLike, floor_minutes: int = 1) -> Column:
+    """The ``timestamp_ntz`` of microseconds since 1970, floored to ``floor_minutes``."""
+    m = _c(micros)
+    step = floor_minutes * _MINUTE_US
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", m - F.pmod(m, F.lit(step)), epoch)
 
 
 def parse_trip_time(c: ColumnLike) -> Column:
@@ -49,12 +58,12 @@ def parse_trip_time(c: ColumnLike) -> Column:
     Text that does not match, or that names an impossible date or time such as
     31/02/2023 or 25:00, becomes null.
     """
-    return _build_time(trimmed(c), _TRIP_TIME, (3, 2, 1))
+    return micros_to_time(time_micros(c, TRIP_TIME_FORMAT))
 
 
 def parse_report_time(c: ColumnLike) -> Column:
     """Parse a report time ``yyyy-MM-dd HH:mm[:ss]`` to the minute, or null."""
-    return _build_time(trimmed(c), _REPORT_TIME, (1, 2, 3))
+    return micros_to_time(time_micros(c, REPORT_TIME_FORMAT))
 
 
 def period_start(c: ColumnLike) -> Column:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.functions.columns import (
+    TRIP_TIME_FORMAT,
     calendar_parts,
+    micros_to_time,
     parse_station_id,
-    parse_trip_time,
-    time_bucket,
+    time_micros,
 )
 
 PARSED_COLUMNS = [
@@ -26,20 +27,25 @@ ACTIVITY_COLUMNS = [
 
 def parsed_columns(bucket_minutes: int = 10) -> list:
     """The typed trip columns as expressions over the raw journeys columns."""
-    start_ts = parse_trip_time("start_date")
-    end_ts = parse_trip_time("end_date")
+    return _typed_columns(bucket_minutes)
+
+
+def _typed_columns(bucket_minutes: int, start: Column | None = None,
+                   end: Column | None = None) -> list:
+    s = start if start is not None else time_micros("start_date", TRIP_TIME_FORMAT)
+    e = end if end is not None else time_micros("end_date", TRIP_TIME_FORMAT)
     return [
         F.col("rental_id").cast("bigint").alias("rental_id"),
         F.col("duration").cast("bigint").alias("duration_s"),
         F.col("bike_id").cast("bigint").alias("bike_id"),
-        start_ts.alias("start_ts"),
-        end_ts.alias("end_ts"),
+        micros_to_time(s).alias("start_ts"),
+        micros_to_time(e).alias("end_ts"),
         parse_station_id("start_station_id").alias("start_station_id"),
         parse_station_id("end_station_id").alias("end_station_id"),
         F.col("start_station_name"),
         F.col("end_station_name"),
-        time_bucket(start_ts, bucket_minutes).alias("start_bucket"),
-        time_bucket(end_ts, bucket_minutes).alias("end_bucket"),
+        micros_to_time(s, bucket_minutes).alias("start_bucket"),
+        micros_to_time(e, bucket_minutes).alias("end_bucket"),
         F.col("extract_file"),
     ]
 
@@ -49,9 +55,15 @@ def prepare_trips(raw: DataFrame, bucket_minutes: int = 10) -> DataFrame:
 
     Times are read day-first (``d/M/yyyy H:mm[:ss]``) to the minute, station ids
     become numbers (``'0361'`` is 361, junk is null) and each end gets the
-    ten-minute bucket it falls in.
+    ten-minute bucket it falls in. Each time text is parsed once, in its own
+    projection, and the minute and bucket are integer arithmetic on the parse.
     """
-    return raw.select(*parsed_columns(bucket_minutes))
+    if 60 % bucket_minutes:
+        raise ValueError("bucket_minutes must divide 60")
+    raws = [c for c in raw.columns if c not in ("_s_us", "_e_us")]
+    micros = raw.select(*raws, time_micros("start_date", TRIP_TIME_FORMAT).alias("_s_us"),
+                        time_micros("end_date", TRIP_TIME_FORMAT).alias("_e_us"))
+    return micros.select(*_typed_columns(bucket_minutes, F.col("_s_us"), F.col("_e_us")))
 
 
 def trip_endpoints(trips: DataFrame, side: str) -> DataFrame:
