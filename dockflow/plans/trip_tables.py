@@ -144,3 +144,19 @@ def shared_station_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 SHARED_STATION_VIEW_SQL = "SELECT id, district, location, lat, lng FROM docks"
+
+
+def read_parsed_journeys(spark: SparkSession, trips_glob: str, base: str | None = None) -> DataFrame:
+    """Read trip export CSV files (headers checked, a reordered file fails the read),
+    parse them and register the rows as the session view ``parsed_journeys``."""
+    from dockflow.sources.readers import read_trips
+    return session_view(tr.prepare_trips(read_trips(spark, trips_glob, base)), "parsed_journeys")
+
+
+def directional_flows_job(spark: SparkSession, trips_glob: str, output: str,
+                          mode: str = "append") -> DataFrame:
+    """Build directional flows from trip export files and write them as a Parquet table."""
+    from dockflow.sources.readers import read_trips
+    flows = tr.directional_flows(tr.prepare_trips(read_trips(spark, trips_glob)))
+    flows.write.mode(mode).parquet(output)
+    return flows

@@ -68,3 +68,23 @@ def hourly_weather_all_sites(spark: SparkSession, root: str, domain: str = "SREW
 
 HOURLY_WEATHER_ALL_SITES_SQL = "WITH" + WEATHER + "," + RAIN + _HOURLY_BODY.format(
     site_col="w.src_id, ", site_filter="")
+
+
+def site_lookup_job(spark: SparkSession, sites_path: str, name: str = "HEATHROW") -> DataFrame:
+    """Read the tab-separated site list and share the sites called ``name`` with every
+    session as ``global_temp.site_<name>``, sorted by site number."""
+    from dockflow.sources.readers import read_sites
+    found = wx.site_summary(wx.sites_named(read_sites(spark, sites_path), name))
+    return wx.sorted_sites(global_view(found, f"site_{name.lower()}"))
+
+
+def hourly_weather_all_sites_job(spark: SparkSession, weather_glob: str, rain_glob: str,
+                                 output: str, domain: str = "SREW",
+                                 mode: str = "append") -> DataFrame:
+    """Hourly weather of every site from report files, written by year and month."""
+    from dockflow.sinks.writers import write_monthly
+    from dockflow.sources.readers import read_rain, read_weather
+    hourly = wx.hourly_weather_all_sites(read_weather(spark, weather_glob),
+                                         read_rain(spark, rain_glob), domain)
+    write_monthly(hourly, output, mode)
+    return hourly
