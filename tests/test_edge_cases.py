@@ -217,3 +217,28 @@ def test_station_activity_job_layout(spark, edge_files):
     assert stored.where("time IS NULL").count() == 4
     station_activity_job(spark, f"{base}/raw/*/*.csv", stations, out, mode="overwrite")
     assert spark.read.parquet(out).count() == 5
+
+
+def test_weather_value_rules(spark):
+    # Made-up report lines for this test: one per rule, plus passing ones.
+    from dockflow.operators.weather_stats import (
+        annotate_weather_values,
+        failing_weather_values,
+        passing_weather_values,
+    )
+    rows = [
+        (" 1", "2023-01-01 00:00", " -50.0", " 5", " 90"),
+        (" 1", "2023-01-01 01:00", " 45", " 151", " 90"),
+        (" 1", "2023-01-01 02:00", " 10", " 5", " 361"),
+        (" 1", "2023-01-01 03:00", " n/a", " 5", " 90"),
+        (" 1", "2023-01-01 04:00", " ", " ", " "),
+        (" 1", "2023-01-01 05:00", " -40", " 0", " 360"),
+    ]
+    raw = spark.createDataFrame(rows, "src_id string, ob_time string, air_temperature string, "
+                                      "wind_speed string, wind_direction string")
+    annotated = annotate_weather_values(raw)
+    failing = {r.ob_time.hour: (r.rule, r.air_temperature_raw)
+               for r in failing_weather_values(annotated).collect()}
+    assert failing == {0: ("temperature", "-50.0"), 1: ("wind_speed", "45"),
+                       2: ("wind_direction", "10"), 3: ("junk", "n/a")}
+    assert sorted(r.ob_time.hour for r in passing_weather_values(annotated).collect()) == [4, 5]
