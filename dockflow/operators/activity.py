@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dockflow.operators.stations import station_districts
 from dockflow.operators.trips import station_counts
+from dockflow.session import keep_small
 
 
 def trip_items(trips: DataFrame) -> DataFrame:
@@ -77,10 +78,15 @@ def hour_of_week_profile(trips: DataFrame) -> DataFrame:
     """Departures per station, weekday (1 = Monday) and hour, and their weekly average."""
     deps = trips.where(F.col("start_station_id").isNotNull() & F.col("start_ts").isNotNull())
     weekday = F.weekday(F.col("start_ts")) + 1
-    counts = (deps.groupBy(F.col("start_station_id").alias("station_id"),
-                           weekday.alias("weekday"), F.hour("start_ts").alias("hour"))
-              .agg(F.count(F.lit(1)).alias("departures")))
-    weeks = (date_span(deps.select(F.to_date("start_ts").alias("date")))
+    counts = keep_small(
+        deps.groupBy(F.col("start_station_id").alias("station_id"),
+                     weekday.alias("weekday"), F.hour("start_ts").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("departures"),
+             F.min(F.to_date("start_ts")).alias("_lo"),
+             F.max(F.to_date("start_ts")).alias("_hi")))
+    # Dates of the span per weekday, from the aggregated counts (one pass over trips).
+    bounds = counts.agg(F.min("_lo").alias("lo"), F.max("_hi").alias("hi"))
+    weeks = (bounds.select(F.explode(F.sequence("lo", "hi")).alias("date"))
              .groupBy((F.weekday("date") + 1).alias("weekday"))
              .agg(F.count(F.lit(1)).alias("n_days")))
     # ``weeks`` has at most seven rows.
@@ -128,15 +134,18 @@ def station_idle_days(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """
     items = trip_items(trips)
     active = items.select("station_id", "date").distinct()
-    # The span's ends are scalar subqueries: computed once, then used as constants.
-    lo = items.agg(F.min("date")).scalar()
-    hi = items.agg(F.max("date")).scalar()
     w = Window.partitionBy("station_id").orderBy("date")
     gaps = active.withColumn("_prev", F.lag("date").over(w))
-    per_station = (gaps.groupBy("station_id")
-                   .agg(F.count(F.lit(1)).alias("active_days"),
-                        F.max(F.date_diff("date", "_prev") - 1).alias("_gap"),
-                        F.min("date").alias("_first"), F.max("date").alias("_last")))
+    per_station = keep_small(
+        gaps.groupBy("station_id")
+        .agg(F.count(F.lit(1)).alias("active_days"),
+             F.max(F.date_diff("date", "_prev") - 1).alias("_gap"),
+             F.min("date").alias("_first"), F.max("date").alias("_last")))
+    # The span's ends come from the per-station table (one row per station), as
+    # a scalar subquery; no second pass over the trips.
+    span = per_station.agg(F.struct(F.min("_first").alias("lo"),
+                                    F.max("_last").alias("hi"))).scalar()
+    lo, hi = span.getField("lo"), span.getField("hi")
     ids = stations.select(F.col("id").alias("station_id")).distinct()
     joined = ids.join(per_station, "station_id", "left")
     span_len = F.date_diff(hi, lo) + 1

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.columns import whole_minutes
+from dockflow.session import keep_small
 
 
 
@@ -36,8 +37,12 @@ def bikes_in_use(trips: DataFrame) -> DataFrame:
     changes = F.array(
         F.struct(F.col("start_bucket").alias("time"), F.lit(1).alias("delta")),
         F.struct((F.col("end_bucket") + _ten_minutes()).alias("time"), F.lit(-1).alias("delta")))
-    deltas = ok.select(F.inline(changes)).groupBy("time").agg(F.sum("delta").alias("delta"))
-    bounds = ok.agg(F.min("start_bucket").alias("lo"), F.max("end_bucket").alias("hi"))
+    deltas = keep_small(ok.select(F.inline(changes)).groupBy("time")
+                        .agg(F.sum("delta").alias("delta")))
+    # The earliest change is the first start bucket and the latest is ten minutes
+    # after the last end bucket, so the span comes from the small change table.
+    bounds = deltas.agg(F.min("time").alias("lo"),
+                        (F.max("time") - _ten_minutes()).alias("hi"))
     # One row per day of the span, then that day's ten-minute marks within the span.
     days = bounds.select("lo", "hi", F.explode(F.sequence(F.to_date("lo"), F.to_date("hi")))
                          .alias("day"))

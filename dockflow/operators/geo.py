@@ -94,10 +94,11 @@ def nearest_site_per_dock(stations: DataFrame, sites: DataFrame) -> DataFrame:
 
 def sites_near_docks(sites: DataFrame, stations: DataFrame, margin: float = 0.25) -> DataFrame:
     """Weather sites inside the stations' bounding box widened by ``margin`` degrees."""
-    lo_lat = stations.agg(F.min("lat")).scalar() - margin
-    hi_lat = stations.agg(F.max("lat")).scalar() + margin
-    lo_lng = stations.agg(F.min("lng")).scalar() - margin
-    hi_lng = stations.agg(F.max("lng")).scalar() + margin
+    box = stations.agg(F.struct(
+        (F.min("lat") - margin).alias("lo_lat"), (F.max("lat") + margin).alias("hi_lat"),
+        (F.min("lng") - margin).alias("lo_lng"), (F.max("lng") + margin).alias("hi_lng"))).scalar()
+    lo_lat, hi_lat = box.getField("lo_lat"), box.getField("hi_lat")
+    lo_lng, hi_lng = box.getField("lo_lng"), box.getField("hi_lng")
     pos = site_positions(sites).where(F.col("lat").between(lo_lat, hi_lat)
                                       & F.col("lng").between(lo_lng, hi_lng))
     names = sites.groupBy("src_id").agg(F.min("src_name").alias("src_name"))
