@@ -178,3 +178,24 @@ def docks_without_trips(trips: DataFrame, stations: DataFrame) -> DataFrame:
     first = F.min(F.struct("location", "district", "lat", "lng")).alias("_row")
     return (unused.groupBy("id").agg(first)
             .select("id", "_row.district", "_row.location", "_row.lat", "_row.lng"))
+
+
+def station_rebalancing_need(trips: DataFrame) -> DataFrame:
+    """Typical daily departures, arrivals and net flow per station and hour of day.
+
+    Averages run over every date of the span (earliest to latest dated item),
+    days without trips counting as 0, so a negative ``avg_net`` marks an hour
+    in which the station usually loses bikes and needs refilling before it.
+    """
+    items = trip_items(trips)
+    counts = keep_small(
+        items.groupBy("station_id", F.hour("ts").alias("hour"))
+        .agg(F.count_if("is_departure").alias("departures"),
+             F.count_if(~F.col("is_departure")).alias("arrivals"),
+             F.min("date").alias("_lo"), F.max("date").alias("_hi")))
+    span = counts.agg(F.struct(F.min("_lo").alias("lo"), F.max("_hi").alias("hi"))).scalar()
+    days = F.date_diff(span.getField("hi"), span.getField("lo")) + 1
+    return counts.select(
+        "station_id", "hour", (F.col("departures") / days).alias("avg_departures"),
+        (F.col("arrivals") / days).alias("avg_arrivals"),
+        ((F.col("arrivals") - F.col("departures")) / days).alias("avg_net"))

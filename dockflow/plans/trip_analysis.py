@@ -337,3 +337,22 @@ BIKE_IDLE_GAPS_SQL = _RIDES + """
 SELECT bike_id, count(*) AS trips, min(start_ts) AS first_start, max(end_ts) AS last_end,
        max(date_diff('minute', prev_end_ts, start_ts)) AS longest_idle_minutes
 FROM seq GROUP BY bike_id"""
+
+
+def station_rebalancing_need(spark: SparkSession, root: str) -> DataFrame:
+    """Typical daily net flow of bikes per station and hour of day."""
+    return act.station_rebalancing_need(parsed_trips(spark, root))
+
+
+STATION_REBALANCING_NEED_SQL = _ITEMS.replace(
+    "CAST(start_ts AS DATE) AS date, true AS dep",
+    "CAST(start_ts AS DATE) AS date, hour(start_ts) AS hour, true AS dep").replace(
+    "SELECT end_station_id, CAST(end_ts AS DATE), false FROM parsed",
+    "SELECT end_station_id, CAST(end_ts AS DATE), hour(end_ts), false FROM parsed") + """,
+span AS (SELECT date_diff('day', min(date), max(date)) + 1 AS n FROM items)
+SELECT station_id, CAST(hour AS INTEGER) AS hour,
+       count(*) FILTER (WHERE dep) / any_value(span.n) AS avg_departures,
+       count(*) FILTER (WHERE NOT dep) / any_value(span.n) AS avg_arrivals,
+       (count(*) FILTER (WHERE NOT dep) - count(*) FILTER (WHERE dep)) / any_value(span.n)
+         AS avg_net
+FROM items, span GROUP BY station_id, hour"""
