@@ -242,3 +242,14 @@ def test_weather_value_rules(spark):
     assert failing == {0: ("temperature", "-50.0"), 1: ("wind_speed", "45"),
                        2: ("wind_direction", "10"), 3: ("junk", "n/a")}
     assert sorted(r.ob_time.hour for r in passing_weather_values(annotated).collect()) == [4, 5]
+
+
+def test_command_line_station_activity(spark, edge_files):
+    from dockflow.cli import main
+    base, _, stations = edge_files
+    main(["station-activity", "--trips", f"{base}/raw/*/*.csv", "--stations", stations,
+          "--output", f"{base}/cli"])
+    assert spark.read.parquet(f"{base}/cli").count() == 5
+    main(["query", "station_bounds", "--tables", os.environ["TEST_DATA_DIR"] + "/sf0.001",
+          "--output", f"{base}/bounds"])
+    assert spark.read.parquet(f"{base}/bounds").count() == 1
