@@ -15,6 +15,7 @@ from dockflow.functions.columns import (
     time_bucket,
     time_micros,
     to_number,
+    trim_fields,
     trimmed,
     whole_minutes,
 )
@@ -34,6 +35,7 @@ __all__ = [
     "time_bucket",
     "time_micros",
     "to_number",
+    "trim_fields",
     "trimmed",
     "whole_minutes",
 ]

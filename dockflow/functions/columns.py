@@ -148,3 +148,8 @@ def as_wall_clock(c: ColumnLike) -> Column:
     """The inverse of :func:`as_instant`: an instant back to its UTC wall-clock time."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_add("MICROSECOND", F.unix_micros(_c(c)), epoch)
+
+
+def trim_fields(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Remove surrounding blanks from several text columns at once."""
+    return df.withColumns({c: F.trim(F.col(c)) for c in cols})

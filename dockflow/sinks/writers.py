@@ -63,3 +63,13 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: tuple[str, ..
     (df.write.mode("overwrite").option("compression", "snappy")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
+
+
+def cluster_by_key(df: DataFrame, keys: list[str], n: int | None = None) -> DataFrame:
+    """Hash-partition ``df`` so rows with equal ``keys`` share a partition.
+
+    With ``n`` the result has exactly ``n`` partitions. A key holding a large
+    share of the rows makes its partition as large; use it for keys without
+    such skew, or before per-key work that needs all of a key's rows together.
+    """
+    return df.repartition(n, *keys) if n else df.repartition(*keys)

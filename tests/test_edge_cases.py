@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from dockflow.operators import trips as tr
 from dockflow.operators import weather as wx
@@ -253,3 +254,16 @@ def test_command_line_station_activity(spark, edge_files):
     main(["query", "station_bounds", "--tables", os.environ["TEST_DATA_DIR"] + "/sf0.001",
           "--output", f"{base}/bounds"])
     assert spark.read.parquet(f"{base}/bounds").count() == 1
+
+
+def test_small_building_blocks(spark):
+    from dockflow.functions.columns import fill_counts, trim_fields
+    from dockflow.operators.stations import preview
+    from dockflow.sinks.writers import cluster_by_key
+    df = spark.createDataFrame([(" a ", None, 2), ("b", 3, 1), (" c", 1, None)],
+                               "name string, x int, y int")
+    assert [r.name for r in trim_fields(df, ["name"]).collect()] == ["a", "b", "c"]
+    filled = fill_counts(df, ["x"]).collect()
+    assert [r.x for r in filled] == [0, 3, 1] and filled[2].y is None
+    assert [r.x for r in preview(df, 2, [F.col("x").asc_nulls_first()]).collect()] == [None, 1]
+    assert cluster_by_key(df, ["name"], 3).rdd.getNumPartitions() == 3
