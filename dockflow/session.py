@@ -18,10 +18,23 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.ui.enabled": "false",
 }
 
 
+def shuffle_partitions_for(shuffle_bytes: int, target_bytes: int = 256 * 1024 ** 2) -> int:
+    """A ``spark.sql.shuffle.partitions`` value for a shuffle of ``shuffle_bytes``.
+
+    Adaptive execution merges small shuffle partitions but never splits large
+    ones (outside skewed joins), so the setting must be sized for the largest
+    shuffle of a job: about 256 MiB per partition. Aggregating queries shuffle
+    far less than they read (map-side partial aggregation); de-duplication and
+    validation shuffle every raw line.
+    """
+    return max(1, -(-shuffle_bytes // target_bytes))
+
+
 def get_session(app_name: str = "dockflow", conf: dict | None = None) -> SparkSession:
     """Return the active session, or build one with :data:`DEFAULT_CONF`."""
     builder = SparkSession.builder.appName(app_name)
