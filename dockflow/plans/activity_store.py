@@ -27,7 +27,12 @@ from dockflow.sinks.tables import (
     replace_partitions_via_staging,
     touched,
 )
-from dockflow.sinks.writers import DAILY, overwrite_partitions, write_compact, write_daily
+from dockflow.sinks.writers import (
+    DAILY,
+    compact,
+    overwrite_partitions,
+    write_compact,
+)
 from dockflow.sources.readers import read_stations, read_trips
 from dockflow.sources.tables import Tables
 
@@ -51,15 +56,17 @@ def station_activity_job(spark: SparkSession, trips_glob: str, stations_path: st
     """The trip job from files to files: read trip exports and the station list with
     explicit schemas, build station activity and write it by day.
 
-    ``mode='append'`` adds to an existing table, as every run of the original job
-    did; ``mode='overwrite'`` replaces only the days this input produces.
+    Each run writes one Snappy Parquet file per day partition, days in
+    parallel (the table is aggregated, so a day is small). ``mode='append'``
+    adds to an existing table, as every run of the trip job always did;
+    ``mode='overwrite'`` replaces only the days this input produces.
     """
     activity = tr.station_activity(tr.prepare_trips(read_trips(spark, trips_glob)),
                                    read_stations(spark, stations_path))
     if mode == "overwrite":
-        overwrite_partitions(activity, output, DAILY)
+        overwrite_partitions(compact(activity, DAILY), output, DAILY)
     else:
-        write_daily(activity, output, mode)
+        write_compact(activity, output, DAILY, mode)
     return activity
 
 

@@ -18,7 +18,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.ui.enabled": "false",
 }
 

@@ -213,8 +213,8 @@ def test_station_activity_job_layout(spark, edge_files):
     dirs = sorted(os.listdir(out))
     assert "year=__HIVE_DEFAULT_PARTITION__" in dirs and "year=2023" in dirs
     day = f"{out}/year=2024/month=1/day=1"
-    assert all(f.endswith(".snappy.parquet") for f in os.listdir(day)
-               if f.endswith(".parquet"))
+    files = [f for f in os.listdir(day) if f.endswith(".parquet")]
+    assert len(files) == 2 and all(f.endswith(".snappy.parquet") for f in files)
     assert stored.where("time IS NULL").count() == 4
     station_activity_job(spark, f"{base}/raw/*/*.csv", stations, out, mode="overwrite")
     assert spark.read.parquet(out).count() == 5
