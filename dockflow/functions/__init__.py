@@ -17,7 +17,9 @@ from dockflow.functions.columns import (
     to_number,
     trim_fields,
     trimmed,
+    wall_micros,
     whole_minutes,
+    whole_seconds,
 )
 
 __all__ = [
@@ -37,5 +39,7 @@ __all__ = [
     "to_number",
     "trim_fields",
     "trimmed",
+    "wall_micros",
     "whole_minutes",
+    "whole_seconds",
 ]

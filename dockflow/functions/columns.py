@@ -122,9 +122,28 @@ def fill_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.na.fill(0, cols)
 
 
+def wall_micros(c: ColumnLike) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock ``timestamp_ntz`` (to the second).
+
+    Built from the calendar date and the time of day, which Spark reads from a
+    zone-less value without any zone; differences of these numbers never see a
+    daylight-saving shift, whatever the session zone.
+    """
+    t = _c(c)
+    return (F.unix_date(F.to_date(t)).cast("long") * 86_400_000_000
+            + F.hour(t).cast("long") * 3_600_000_000 + F.minute(t).cast("long") * _MINUTE_US
+            + F.second(t).cast("long") * 1_000_000)
+
+
+def whole_seconds(start: ColumnLike, end: ColumnLike) -> Column:
+    """Whole seconds from ``start`` to ``end`` (negative when end is earlier)."""
+    return ((wall_micros(end) - wall_micros(start)) / 1_000_000).cast("long")
+
+
 def whole_minutes(start: ColumnLike, end: ColumnLike) -> Column:
-    """Whole minutes from ``start`` to ``end`` (negative when end is earlier)."""
-    return F.timestamp_diff("MINUTE", _c(start), _c(end))
+    """Whole minutes from ``start`` to ``end`` (negative when end is earlier),
+    truncated toward zero; wall-clock arithmetic with no daylight-saving shift."""
+    return ((wall_micros(end) - wall_micros(start)) / _MINUTE_US).cast("long")
 
 
 def haversine_m(lat1: ColumnLike, lng1: ColumnLike, lat2: ColumnLike, lng2: ColumnLike) -> Column:
@@ -140,8 +159,7 @@ def as_instant(c: ColumnLike) -> Column:
     """A wall-clock ``timestamp_ntz`` as the ``timestamp`` instant with the same UTC
     reading, independent of the session zone. Streaming watermarks need instants.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, _c(c)))
+    return F.timestamp_micros(wall_micros(c))
 
 
 def as_wall_clock(c: ColumnLike) -> Column:

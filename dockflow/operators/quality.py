@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.functions.columns import whole_minutes
+from dockflow.functions.columns import whole_minutes, whole_seconds
 from dockflow.operators.trips import PARSED_COLUMNS, parsed_columns
 
 RAW_JOURNEY_COLUMNS = ["rental_id", "duration", "bike_id", "end_date", "end_station_id",
@@ -118,7 +118,7 @@ def duration_consistency(trips: DataFrame, tolerance_s: int = 120) -> DataFrame:
     """Trips whose stated duration is negative or disagrees with their times."""
     rows = trips.where(F.col("duration_s").isNotNull() & F.col("start_ts").isNotNull()
                        & F.col("end_ts").isNotNull())
-    span = F.timestamp_diff("SECOND", F.col("start_ts"), F.col("end_ts"))
+    span = whole_seconds("start_ts", "end_ts")
     issue = (F.when(F.col("duration_s") < 0, "negative")
              .when(F.abs(F.col("duration_s") - span) > tolerance_s, "mismatch"))
     return (rows.select("rental_id", "extract_file", "duration_s", span.alias("span_s"),

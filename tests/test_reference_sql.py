@@ -38,3 +38,21 @@ def test_matches_sql(spark, data_dir, folder, fn, sql):
     expected = duckdb_over(root).execute(sql).fetchall()
     ok, why = rows_equal(got.collect(), expected, ordered=fn.__name__ in ORDERED)
     assert ok, why
+
+
+ZONE_SENSITIVE = ["parsed_journeys", "trip_distance_speed", "duration_consistency",
+                  "late_journeys", "bike_relocations", "weather_latest_version", "bikes_in_use"]
+
+
+@pytest.mark.parametrize("fn,sql", [p for p in _pairs() if p.id in ZONE_SENSITIVE])
+def test_results_ignore_the_session_zone(spark, data_dir, fn, sql):
+    """Wall-clock times must not move when the session zone has daylight saving."""
+    root = f"{data_dir}/odd"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = fn(spark, root).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    ok, why = rows_equal(got, duckdb_over(root).execute(sql).fetchall())
+    assert ok, why
