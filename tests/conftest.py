@@ -38,8 +38,8 @@ def spark():
                .config("spark.driver.memory", "8g"))
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
-    if not os.environ.get("SPARK_CHECKPOINT_DIR_SET"):
-        builder = builder.config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    # The tests run their own local session, so they name their own checkpoint folder.
+    builder = builder.config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
