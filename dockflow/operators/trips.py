@@ -61,8 +61,12 @@ def prepare_trips(raw: DataFrame, bucket_minutes: int = 10) -> DataFrame:
     if 60 % bucket_minutes:
         raise ValueError("bucket_minutes must divide 60")
     raws = [c for c in raw.columns if c not in ("_s_us", "_e_us")]
-    micros = raw.select(*raws, time_micros("start_date", TRIP_TIME_FORMAT).alias("_s_us"),
-                        time_micros("end_date", TRIP_TIME_FORMAT).alias("_e_us"))
+    # The parsed values come out of a one-element generator: filters that later
+    # test the times (for example ``start_ts IS NOT NULL``) then stay above the
+    # parse instead of being pushed below it with the parse copied into them.
+    parsed = F.array(F.struct(time_micros("start_date", TRIP_TIME_FORMAT).alias("_s_us"),
+                              time_micros("end_date", TRIP_TIME_FORMAT).alias("_e_us")))
+    micros = raw.select(*raws, F.inline(parsed))
     return micros.select(*_typed_columns(bucket_minutes, F.col("_s_us"), F.col("_e_us")))
 
 
