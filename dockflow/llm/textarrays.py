@@ -41,14 +41,17 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[in
         first = end
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+#: Blank, tab, line feed, vertical tab, form feed and carriage return.
+WHITE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
+
+
+def word_bounds(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of each word, and the index of each row's first word.
 
-    Words are runs of bytes other than blank, tab, line feed, vertical tab, form feed
-    and carriage return; they end with their row.
+    Words are runs of bytes that ``apart`` does not mark; they end with their row.
     """
     inside = np.ones(len(data) + 2, bool)
-    inside[1:-1] = ~((data == 32) | ((data >= 9) & (data <= 13)))
+    inside[1:-1] = ~apart[data]
     inside[0] = inside[-1] = False
     begins = inside[1:-1] & ~inside[:-2]
     stops = inside[1:-1] & ~inside[2:]
