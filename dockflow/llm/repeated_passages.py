@@ -21,8 +21,9 @@ from dockflow.llm import textarrays as ta
 from dockflow.llm.texts import distinct_texts, text_key
 
 ROUNDS = 3
-#: Words at either end of a passage whose cuts can depend on the words around it.
-MARGIN = 2 ** ROUNDS - 1
+#: Words at either end of a passage whose cuts can depend on the words around it: a
+#: round compares two symbols, of at most 2 ** (ROUNDS - 1) words in the last one.
+MARGIN = 2 ** (ROUNDS - 1)
 #: Symbols from which on a run gets one name; its words count as periodic.
 LONG_RUN = 4
 
@@ -82,8 +83,7 @@ class Words:
     def phrases(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each window the start of its phrase, and whether it must be checked anyway;
         also the phrases' hashes by word."""
-        length = self.window - 2 * MARGIN - 2 ** ROUNDS
-        length = max(1, min(length, self.window // 3))
+        length = self.window // 5
         places = self.window - MARGIN - max(MARGIN, length) + 1
         cuts, periodic = recompress(self.codes, self.rows)
         at = np.arange(self.n)
@@ -142,7 +142,7 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
                 continue
             chosen, anyway, _ = words.phrases()
             shared = _flags(batch.column("places"), first, end, words.first, words.n)
-            at = words.windows[anyway | shared[chosen] | (copies[first + words.rows[words.windows]] > 1)]
+            at = words.windows[anyway | shared[chosen]]
             rows = words.rows[at]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(words.hashes(at).view(np.int64)), pa.array(keys[first + rows]),
@@ -191,13 +191,15 @@ def unrepeated_texts(docs: DataFrame, window: int = 35) -> DataFrame:
     joined by one blank. Null and empty texts have no words; texts shorter than
     ``window`` stay whole. Windows are compared by 64-bit hashes.
     """
+    if window < 4 * MARGIN:
+        raise ValueError(f"window must be at least {4 * MARGIN} words")
     texts = distinct_texts(docs)
     phrases = texts.select("text_key", "text").mapInArrow(
         partial(_phrases, window=window), "phrase long, text_key long, at int")
     common = phrases.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("phrase")
     places = (phrases.join(common, "phrase", "left_semi")
               .groupBy("text_key").agg(F.collect_list("at").alias("places")))
-    windows = texts.join(places, "text_key", "left").where("places IS NOT NULL OR copies > 1").mapInArrow(
+    windows = texts.join(places, "text_key", "left").where("places IS NOT NULL").mapInArrow(
         partial(_windows, window=window), "passage long, text_key long, at int, copies long")
     repeated = windows.groupBy("passage").agg(F.sum("copies").alias("n")).where("n > 1").select("passage")
     found = (windows.where("copies = 1").join(repeated, "passage", "left_semi")
