@@ -83,12 +83,13 @@ class Words:
     def phrases(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each window the start of its phrase, and whether it must be checked anyway;
         also the phrases' hashes by word."""
-        length = self.window // 5
+        length = self.window // 7
         places = self.window - MARGIN - max(MARGIN, length) + 1
         cuts, periodic = recompress(self.codes, self.rows)
         at = np.arange(self.n)
-        grams = ta.span_hashes(self.sums, at, np.minimum(at + length, self.n))
-        ranked = np.where(cuts, grams >> np.uint64(1), np.uint64(2 ** 64 - 1))
+        # They only propose windows to check, so 48 bits do, and travel lighter.
+        grams = ta.span_hashes(self.sums, at, np.minimum(at + length, self.n)) >> np.uint64(16)
+        ranked = np.where(cuts, grams, np.uint64(2 ** 64 - 1))
         chosen = ta.sliding_argmin(ranked, places)[self.windows + MARGIN] if len(self.windows) else self.windows
         seen = np.concatenate([[0], np.cumsum(periodic)])
         anyway = (seen[self.windows + self.window] > seen[self.windows]) | ~cuts[chosen]
@@ -226,5 +227,6 @@ def without_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
 def unrepeated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Per document the number of words, of removed words, and a digest of the rest."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    kept = unrepeated_texts(docs).select("text_key", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
-    return docs.select("doc_id", text_key().alias("text_key")).join(kept, "text_key").drop("text_key")
+    kept = unrepeated_texts(docs).select("text_key", "n_words", "n_removed", F.unhex(F.sha2("kept", 256)).alias("digest"))
+    return (docs.select("doc_id", text_key().alias("text_key")).join(kept, "text_key")
+            .select("doc_id", "n_words", "n_removed", F.lower(F.hex("digest")).alias("kept_sha256")))
