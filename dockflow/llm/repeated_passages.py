@@ -89,7 +89,7 @@ class Words:
         at = np.arange(self.n)
         # They only propose windows to check, so 48 bits do, and travel lighter.
         grams = ta.span_hashes(self.sums, at, np.minimum(at + length, self.n)) >> np.uint64(16)
-        ranked = np.where(cuts, grams, np.uint64(2 ** 64 - 1))
+        ranked = np.where(cuts, grams << np.uint64(16), np.uint64(2 ** 64 - 1))
         chosen = ta.sliding_argmin(ranked, places)[self.windows + MARGIN] if len(self.windows) else self.windows
         seen = np.concatenate([[0], np.cumsum(periodic)])
         anyway = (seen[self.windows + self.window] > seen[self.windows]) | ~cuts[chosen]

@@ -106,18 +106,22 @@ def byte_codes(data: np.ndarray) -> np.ndarray:
 
 
 def sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
-    """Index of the leftmost least value in each run of ``width`` neighbours."""
+    """Index of the leftmost least value in each run of ``width`` neighbours.
+
+    Values count by their upper 32 bits. Least values are carried forward and backward
+    within blocks of ``width``; any run is the end of one block and the start of the next.
+    """
     n = len(values) - width + 1
     if n <= 0:
         return np.zeros(0, np.int64)
-    best = np.arange(len(values))
-    span = 1
-    while 2 * span <= width:
-        left, right = best[: len(best) - span], best[span:]
-        best = np.where(values[right] < values[left], right, left)
-        span *= 2
-    left, right = best[:n], best[width - span : width - span + n]
-    return np.where(values[right] < values[left], right, left)
+    size = -(-len(values) // width) * width
+    packed = np.full(size, 2 ** 64 - 1, np.uint64)
+    packed[: len(values)] = (values & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(values), dtype=np.uint64)
+    blocks = packed.reshape(-1, width)
+    ahead = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    behind = np.minimum.accumulate(blocks, axis=1).ravel()
+    least = np.minimum(ahead[:n], behind[width - 1 : width - 1 + n])
+    return (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
 def joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, ...]:
