@@ -151,7 +151,7 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
                 ["passage", "text_key", "at", "copies"])
 
 
-def _kept(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _kept(batches: Iterator[pa.RecordBatch], window: int, spaced: bool) -> Iterator[pa.RecordBatch]:
     """``(text_key, kept, n_words, n_removed)``: each text without its covered words."""
     for batch in batches:
         copies = batch.column("copies").to_numpy(zero_copy_only=False)
@@ -177,19 +177,23 @@ def _kept(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordB
             counts = np.diff(words.first)
             text = pa.LargeStringArray.from_buffers(
                 len(offsets) - 1, pa.py_buffer(sizes.astype(np.int64)), pa.py_buffer(data[inside]))
+            removed = counts - np.bincount(rows, minlength=len(counts))
+            text = text.cast(pa.string())
+            if spaced:
+                text = pa.compute.if_else(pa.array(removed == 0), batch.column("text").slice(first, end - first), text)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("text_key").slice(first, end - first), text.cast(pa.string()), pa.array(counts),
-                 pa.array(counts - np.bincount(rows, minlength=len(counts)))],
+                [batch.column("text_key").slice(first, end - first), text, pa.array(counts), pa.array(removed)],
                 ["text_key", "kept", "n_words", "n_removed"])
 
 
-def unrepeated_texts(docs: DataFrame, window: int = 35) -> DataFrame:
+def unrepeated_texts(docs: DataFrame, window: int = 35, spaced: bool = False) -> DataFrame:
     """``(text_key, kept, n_words, n_removed)`` for each different text of ``docs``.
 
     Words are separated by ASCII white space and compared as they stand. A word goes
     if it lies in ``window`` consecutive words that also start at another place of the
     corpus, be it in the same text; all occurrences go. ``kept`` has the other words,
-    joined by one blank. Null and empty texts have no words; texts shorter than
+    joined by one blank; with ``spaced``, texts that lose nothing keep their own white
+    space. Null and empty texts have no words; texts shorter than
     ``window`` stay whole. Windows are compared by 64-bit hashes.
     """
     if window < 4 * MARGIN:
@@ -206,7 +210,7 @@ def unrepeated_texts(docs: DataFrame, window: int = 35) -> DataFrame:
     found = (windows.where("copies = 1").join(repeated, "passage", "left_semi")
              .groupBy("text_key").agg(F.collect_list("at").alias("places")))
     return texts.join(found, "text_key", "left").mapInArrow(
-        partial(_kept, window=window), "text_key long, kept string, n_words long, n_removed long")
+        partial(_kept, window=window, spaced=spaced), "text_key long, kept string, n_words long, n_removed long")
 
 
 def without_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
@@ -215,10 +219,11 @@ def without_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     A text that shared nothing keeps its exact characters. ``n_chars`` follows the text
     where the table has that column.
     """
-    kept = unrepeated_texts(docs, window).where("n_removed > 0").select(
+    kept = unrepeated_texts(docs, window, spaced=True).where("n_removed = 0 OR kept <> ''").select(
         F.col("text_key").alias("_key"), F.col("kept").alias("_kept"))
-    out = docs.withColumn("_at", text_key()).join(kept, F.col("_at") == F.col("_key"), "left")
-    out = out.withColumn("text", F.coalesce("_kept", "text")).where("_key IS NULL OR _kept <> ''")
+    # The texts come back through the join, so the table's own copy of them need not move.
+    out = docs.withColumn("_at", text_key()).drop("text").join(kept, F.col("_at") == F.col("_key"))
+    out = out.withColumn("text", F.col("_kept"))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(docs.columns)
