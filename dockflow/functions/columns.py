@@ -7,6 +7,8 @@ values, so no result depends on the session time zone or on daylight saving.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,9 +40,13 @@ def time_micros(c: ColumnLike, fmt: str) -> Column:
     The text is trimmed and read with Spark's strict datetime parser, pinned to
     offset +00:00, so the result never depends on the session time zone or on
     daylight saving. Text that does not match ``fmt``, or that names an
-    impossible date or time such as 31/02/2023 or 25:00, gives null.
+    impossible date or time such as 31/02/2023 or 25:00, gives null. A pattern
+    letter stands for one or two digits, a repeated one for exactly so many.
     """
-    pinned = F.concat(trimmed(c), F.lit(" +0000"))
+    text = trimmed(c)
+    shape = re.sub("[A-Za-z]+", lambda m: "[0-9]{1,2}" if len(m[0]) == 1 else "[0-9]{%d}" % len(m[0]),
+                   fmt.replace("[", "(").replace("]", ")?"))
+    pinned = F.concat(F.when(text.rlike(rf"^{shape}\z"), text), F.lit(" +0000"))
     return F.unix_micros(F.try_to_timestamp(pinned, F.lit(fmt + " Z")))
 
 
@@ -82,7 +88,8 @@ def time_bucket(c: ColumnLike, minutes: int = 10) -> Column:
     if minutes <= 0 or 60 % minutes:
         raise ValueError("minutes must divide 60")
     ts = _c(c)
-    return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts) % minutes, F.lit(0))
+    return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts) % minutes,
+                                   F.extract(F.lit("SECOND"), ts))
 
 
 def parse_station_id(c: ColumnLike) -> Column:
@@ -91,16 +98,17 @@ def parse_station_id(c: ColumnLike) -> Column:
     ``'0361'`` gives 361; ``'n/a'``, blanks and nulls give null.
     """
     text = trimmed(c)
-    return F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
 
 
 def to_number(c: ColumnLike, kind: str = "double") -> Column:
-    """Read trimmed text as a number; blanks and junk give null.
+    """Read trimmed decimal text as a number; blanks and junk give null.
 
     ``kind='int'`` reads a decimal and truncates it toward zero, so ``'7.9'``
     gives 7.
     """
-    value = trimmed(c).try_cast("double")
+    text = trimmed(c)
+    value = F.when(text.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"), text.try_cast("double"))
     if kind == "double":
         return value
     return value.try_cast(kind)

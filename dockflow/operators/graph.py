@@ -9,6 +9,8 @@ bounded by the station count, not by the trips.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
 
     Rank that would leave a station without outgoing edges is spread evenly
     over all stations. Iterates until no rank moves by more than ``tol``
-    relative to itself.
+    relative to itself, and fails if that takes more than ``max_iter`` rounds.
     """
     store = RoundStore(edges.sparkSession, "pagerank")
     edges = store.save(edges)
@@ -63,11 +65,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         moved = nxt.agg(F.max("_delta")).first()[0]
         ranks = nxt.drop("_delta")
         if moved is None or moved < tol:
-            break
-    return ranks.select("station_id", "rank")
+            return ranks.select("station_id", "rank")
+    raise RuntimeError(f"PageRank did not settle in {max_iter} rounds")
 
 
-def label_propagation(edges: DataFrame, max_iter: int = 30) -> DataFrame:
+def label_propagation(edges: DataFrame) -> DataFrame:
     """Communities by modularity-aware label propagation on the undirected trip network.
 
     Every station starts in its own community. In each round, half of the
@@ -77,7 +79,8 @@ def label_propagation(edges: DataFrame, max_iter: int = 30) -> DataFrame:
     random network with the same station totals would give. The penalty on a
     community's total keeps one hub from absorbing the whole network. A
     station only moves for a strictly better gain; ties go to the smaller
-    label. Stops after two quiet rounds or ``max_iter`` rounds.
+    label. Stops once both halves have had a turn without a rise in modularity, and
+    returns the labels with the highest.
     """
     store = RoundStore(edges.sparkSession, "communities")
     und = RoundStore(edges.sparkSession, "communities-edges").save(
@@ -87,8 +90,18 @@ def label_propagation(edges: DataFrame, max_iter: int = 30) -> DataFrame:
     strength = und.groupBy(F.col("src").alias("station_id")).agg(F.sum("w").alias("k"))
     two_m = float(und.agg(F.sum("w")).first()[0] or 0.0)
     labels = store.save(strength.select("station_id", "k", F.col("station_id").alias("label")))
-    quiet = 0
-    for round_no in range(max_iter):
+
+    def modularity(labels: DataFrame) -> float:
+        ends = labels.select("station_id", "label")
+        inside = (und.join(ends.toDF("src", "a"), "src").join(ends.toDF("dst", "b"), "dst")
+                  .where("a = b").agg(F.sum("w")).first()[0] or 0.0)
+        totals = labels.groupBy("label").agg(F.sum("k").alias("t"))
+        expected = totals.agg(F.sum(F.col("t") * F.col("t"))).first()[0] or 0.0
+        return inside / two_m - expected / two_m ** 2 if two_m else 0.0
+
+    kept = RoundStore(edges.sparkSession, "communities-best")
+    best_labels, highest, stale = labels, modularity(labels), 0
+    for round_no in itertools.count():
         tot = labels.groupBy("label").agg(F.sum("k").alias("tot"))
         votes = (und.join(labels.select(F.col("station_id").alias("dst"), "label"), "dst")
                  .groupBy(F.col("src").alias("station_id"), "label")
@@ -113,14 +126,16 @@ def label_propagation(edges: DataFrame, max_iter: int = 30) -> DataFrame:
         stay_gain = F.coalesce("stay_gain", "alone")
         move = turn & F.col("best").isNotNull() & (F.col("best_gain") > stay_gain + 1e-12)
         nxt = moved.select("station_id", "k",
-                           F.when(move, F.col("best")).otherwise(F.col("label")).alias("label"),
-                           move.alias("_moved"))
-        nxt = store.save(nxt)
-        changes = nxt.where("_moved").count()
-        labels = nxt.drop("_moved")
-        quiet = quiet + 1 if changes == 0 else 0
-        if quiet >= 2:
+                           F.when(move, F.col("best")).otherwise(F.col("label")).alias("label"))
+        labels = store.save(nxt)
+        reached = modularity(labels)
+        if reached > highest + 1e-9:
+            best_labels, highest, stale = kept.save(labels), reached, 0
+        else:
+            stale += 1
+        if stale >= 2:
             break
+    labels = best_labels
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
     return labels.join(sizes, "label").select(
         "station_id", F.col("label").alias("community"), "community_size")

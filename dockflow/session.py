@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
-
 from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every dockflow job expects. Adaptive execution re-plans joins and
@@ -94,13 +92,13 @@ class RoundStore:
 
 
 def keep_small(df: DataFrame) -> DataFrame:
-    """Persist an aggregated intermediate that several branches of one query read.
+    """Write an aggregated intermediate that several branches of one query read.
 
     Used only for tables reduced to one row per station and day, per bucket or
     per weekday and hour, whose size is bounded by the station count and the
     time span rather than by the trips. Without it, each branch (for example a
     scalar subquery for a span) would scan and aggregate the trips again,
-    because column pruning makes the branches differ. Lost cached blocks are
-    recomputed from lineage.
+    because column pruning makes the branches differ. Each call writes its own
+    folder, so a query always sees its input as it is now.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return RoundStore(df.sparkSession, "small").save(df)

@@ -30,6 +30,8 @@ def read_trips(spark: SparkSession, paths: str | list[str], base: str | None = N
     raw = (spark.read
            .option("header", True)
            .option("enforceSchema", False)
+           # Otherwise Spark checks only the names of the columns that a query reads.
+           .option("columnPruning", False)
            .option("multiLine", False)
            .option("mode", "PERMISSIVE")
            .schema(TRIP_CSV_SCHEMA)
@@ -65,6 +67,8 @@ def read_sites(spark: SparkSession, path: str) -> DataFrame:
             .option("header", True)
             .option("sep", "\t")
             .option("enforceSchema", False)
+           # Otherwise Spark checks only the names of the columns that a query reads.
+           .option("columnPruning", False)
             .schema(SITE_SCHEMA)
             .csv(path))
 
