@@ -23,20 +23,25 @@ def append_table(df: DataFrame, path: str, partition_cols: tuple[str, ...] = (),
     writer.parquet(path)
 
 
+def few_files(df: DataFrame, partition_cols: tuple[str, ...]) -> DataFrame:
+    """Gather each output partition in one task, or in several where it is large."""
+    return df.hint("rebalance", *partition_cols)
+
+
 def write_daily(df: DataFrame, path: str, mode: str = "append") -> None:
     """Snappy Parquet partitioned by year, month and day.
 
     Rows with a null time land in the ``__HIVE_DEFAULT_PARTITION__`` folders and
     read back as null.
     """
-    (df.write.mode(mode).option("compression", "snappy")
+    (few_files(df, DAILY).write.mode(mode).option("compression", "snappy")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*DAILY).parquet(path))
 
 
 def write_monthly(df: DataFrame, path: str, mode: str = "append") -> None:
     """Parquet partitioned by year and month; ``day`` stays a data column."""
-    (df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    (few_files(df, MONTHLY).write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy(*MONTHLY).parquet(path))
 
 
@@ -56,11 +61,11 @@ def write_compact(df: DataFrame, path: str, partition_cols: tuple[str, ...] = DA
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: tuple[str, ...] = DAILY) -> None:
     """Replace exactly the partitions present in ``df``; leave all others untouched.
 
-    Spark writes the new files to a staging folder and swaps each partition
-    folder at commit, so a stopped run leaves every partition either old or new,
-    and running again gives the same table.
+    Spark writes the new files to a staging folder and swaps each partition folder
+    at commit by deleting the old one first. A run stopped between the two leaves
+    that partition empty until the same rows are written again.
     """
-    (df.write.mode("overwrite").option("compression", "snappy")
+    (few_files(df, partition_cols).write.mode("overwrite").option("compression", "snappy")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 

@@ -13,6 +13,8 @@ from dockflow.functions import columns as c
 from dockflow.operators import models, sketches
 from dockflow.operators.graph import label_propagation, pagerank
 from dockflow.plans import trip_analysis
+from dockflow.sinks import writers
+from dockflow.sinks.tables import in_partitions
 from dockflow.sources.readers import read_trips
 
 
@@ -90,3 +92,17 @@ def test_every_held_out_trip_gets_a_duration(spark, small_root):
     weather, rain = (spark.read.parquet(f"{small_root}/{t}.parquet") for t in ("weather_reports", "rain_reports"))
     out = {r.rental_id: r.predicted_s for r in models.trip_duration_model(trips, stations, weather, rain).collect()}
     assert set(out) == set(range(32, 40)) and None not in out.values()
+
+
+def test_touched_partitions_are_a_scan_filter_and_writes_make_few_files(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "days")
+    days = spark.range(800, numPartitions=8).selectExpr(
+        "id", "2023 AS year", "int(id % 4) AS month", "IF(id % 5 = 0, NULL, int(id % 5)) AS day")
+    writers.write_daily(days, path)
+    assert sum(name.endswith(".parquet") for _, _, names in os.walk(path) for name in names) == 20
+    stored = spark.read.parquet(path)
+    parts = days.where("month = 1 AND (day = 2 OR day IS NULL)").select("year", "month", "day")
+    some = in_partitions(stored, parts, ("year", "month", "day"))
+    assert some.count() == 80
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan and "Join" not in plan
