@@ -199,7 +199,8 @@ def unrepeated_texts(docs: DataFrame, window: int = 35, spaced: bool = False) ->
     if window < 4 * MARGIN:
         raise ValueError(f"window must be at least {4 * MARGIN} words")
     texts = distinct_texts(docs)
-    phrases = texts.select("text_key", "text").mapInArrow(
+    # All steps read the same columns, so that the texts are shuffled once for all.
+    phrases = texts.mapInArrow(
         partial(_phrases, window=window), "phrase long, text_key long, at int")
     common = phrases.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("phrase")
     places = (phrases.join(common, "phrase", "left_semi")

@@ -199,7 +199,8 @@ def unrepeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     ``length`` stay whole. Strings are compared by 64-bit hashes.
     """
     texts = distinct_texts(docs)
-    leads = texts.select("text_key", "text").mapInArrow(
+    # All steps read the same columns, so that the texts are shuffled once for all.
+    leads = texts.mapInArrow(
         partial(_leads, length=length), "lead long, text_key long, at long")
     common = leads.groupBy("lead").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("lead")
     places = leads.join(common, "lead", "left_semi").groupBy("text_key").agg(F.collect_list("at").alias("places"))
