@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.columns import haversine_m, whole_minutes
 from dockflow.operators.stations import station_districts, station_positions
+from dockflow.session import keep_small
 
 
 def od_pair_counts(trips: DataFrame) -> DataFrame:
@@ -24,6 +25,25 @@ def od_pair_counts(trips: DataFrame) -> DataFrame:
                  F.avg(F.when(d >= 0, d)).alias("mean_duration_s")))
 
 
+def duration_outliers(trips: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Trips whose stated duration lies over ``deviations`` standard deviations from the
+    mean of their station pair.
+
+    Lines without both stations or a non-negative duration are left out. The statistics
+    are saved first (one row per pair), so Spark knows their size when it joins the trips.
+    """
+    pair = ["start_station_id", "end_station_id"]
+    timed = trips.where(F.col(pair[0]).isNotNull() & F.col(pair[1]).isNotNull()
+                        & (F.col("duration_s") >= 0))
+    typical = keep_small(timed.groupBy(*pair)
+                         .agg(F.avg("duration_s").alias("mean_duration_s"),
+                              F.stddev_pop("duration_s").alias("sd"))
+                         .where(F.col("sd") > 0))
+    z = (F.col("duration_s") - F.col("mean_duration_s")) / F.col("sd")
+    return (timed.join(typical, pair).withColumn("z", z).where(F.abs("z") > deviations)
+            .select("rental_id", "extract_file", *pair, "duration_s", "mean_duration_s", "z"))
+
+
 def top_routes(trips: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` busiest routes between different stations, ranked 1 to k.
 

@@ -60,9 +60,9 @@ def for_domain(rain: DataFrame, domain: str) -> DataFrame:
                       & (trimmed("met_domain_name") == F.lit(domain)))
 
 
-def clean_weather(raw: DataFrame) -> DataFrame:
-    """Typed identifiers, observation time and three measures of weather lines."""
-    return raw.select(
+def weather_fields() -> list[Column]:
+    """Typed identifiers, observation time and three measures of a raw weather line."""
+    return [
         trimmed("src_id").alias("src_id"),
         trimmed("id_type").alias("id_t"),
         trimmed("met_domain_name").alias("met_doma"),
@@ -71,7 +71,12 @@ def clean_weather(raw: DataFrame) -> DataFrame:
         to_number("air_temperature").alias("air_temperature"),
         to_number("wind_speed", "int").alias("wind_speed"),
         to_number("wind_direction", "int").alias("wind_direction"),
-    )
+    ]
+
+
+def clean_weather(raw: DataFrame) -> DataFrame:
+    """Typed identifiers, observation time and three measures of weather lines."""
+    return raw.select(*weather_fields())
 
 
 def clean_rain(raw: DataFrame) -> DataFrame:

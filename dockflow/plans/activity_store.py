@@ -24,7 +24,7 @@ from dockflow.session import scratch_path
 from dockflow.sinks.tables import (
     Ledger,
     in_partitions,
-    replace_partitions_via_staging,
+    merge_once,
     touched,
 )
 from dockflow.sinks.writers import (
@@ -181,29 +181,26 @@ def merge_batch(spark: SparkSession, batch_raw: DataFrame, stations: DataFrame,
 
     Counts of existing (station, bucket) rows grow by the batch's departures and
     arrivals, new pairs are inserted, and days the batch does not touch are not
-    rewritten. A batch already in the ledger is skipped. Returns whether the
-    batch was merged.
+    rewritten. A batch already in the ledger is skipped, and one that was stopped
+    halfway is finished without being counted twice. Returns whether the batch was
+    merged.
     """
-    ledger = Ledger(spark, ledger_path)
-    if ledger.contains(batch_id):
-        return False
-    delta = tr.station_counts(tr.prepare_trips(batch_raw))
-    side = F.when(F.col("station_id").isNull() | F.col("time").isNull(),
-                  F.col("start_count") > 0)
-    delta = delta.select("station_id", "time", side.alias("side"), "start_count", "end_count")
-    days = delta.select(F.year("time").alias("year"), F.month("time").alias("month"),
-                        F.dayofmonth("time").alias("day")).distinct()
-    stored = in_partitions(read_activity(spark, table_path), days, DAILY)
-    merged = (_stored_counts(stored).unionByName(delta)
-              .groupBy("station_id", "time", "side")
-              .agg(F.sum("start_count").cast("bigint").alias("start_count"),
-                   F.sum("end_count").cast("bigint").alias("end_count"))
-              .drop("side"))
-    rows = tr.with_station_info(merged, stations)
-    replace_partitions_via_staging(rows, table_path,
-                                   staging_root or scratch_path(spark, "activity_merge"), DAILY)
-    ledger.record([batch_id])
-    return True
+    def merged() -> DataFrame:
+        delta = tr.station_counts(tr.prepare_trips(batch_raw))
+        side = F.when(F.col("station_id").isNull() | F.col("time").isNull(),
+                      F.col("start_count") > 0)
+        delta = delta.select("station_id", "time", side.alias("side"), "start_count", "end_count")
+        days = delta.select(F.year("time").alias("year"), F.month("time").alias("month"),
+                            F.dayofmonth("time").alias("day")).distinct()
+        stored = in_partitions(read_activity(spark, table_path), days, DAILY)
+        counts = (_stored_counts(stored).unionByName(delta)
+                  .groupBy("station_id", "time", "side")
+                  .agg(F.sum("start_count").cast("bigint").alias("start_count"),
+                       F.sum("end_count").cast("bigint").alias("end_count"))
+                  .drop("side"))
+        return tr.with_station_info(counts, stations)
+
+    return merge_once(spark, batch_id, merged, table_path, DAILY, ledger_path, staging_root)
 
 
 def _station_activity_sql() -> str:

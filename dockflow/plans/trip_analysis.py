@@ -184,6 +184,22 @@ od AS (SELECT start_station_id, end_station_id, count(*) AS trips,
 OD_PAIR_COUNTS_SQL = _OD + "\nSELECT * FROM od"
 
 
+def trip_duration_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Trips that took far longer or shorter than is typical between their two stations."""
+    return routes.duration_outliers(parsed_trips(spark, root))
+
+
+TRIP_DURATION_OUTLIERS_SQL = PARSED + """,
+timed AS (SELECT * FROM parsed WHERE start_station_id IS NOT NULL
+          AND end_station_id IS NOT NULL AND duration_s >= 0),
+typical AS (SELECT start_station_id, end_station_id, avg(duration_s) AS mean_duration_s,
+                   stddev_pop(duration_s) AS sd FROM timed GROUP BY ALL)
+SELECT rental_id, extract_file, start_station_id, end_station_id, duration_s, mean_duration_s,
+       (duration_s - mean_duration_s) / sd AS z
+FROM timed JOIN typical USING (start_station_id, end_station_id)
+WHERE sd > 0 AND abs((duration_s - mean_duration_s) / sd) > 3"""
+
+
 def top_routes(spark: SparkSession, root: str) -> DataFrame:
     """The 20 most travelled routes between two different stations."""
     return routes.top_routes(parsed_trips(spark, root))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from dockflow.operators.weather import (
     rain_for_site,
     weather_for_site,
 )
-from dockflow.sinks.tables import Ledger, in_partitions, read_or_empty, touched
+from dockflow.operators.weather_stats import best_reports, report_values, report_versions
+from dockflow.sinks.tables import Ledger, in_partitions, merge_once, read_or_empty, touched
 from dockflow.sinks.writers import MONTHLY, overwrite_partitions, write_monthly
 from dockflow.sources.readers import read_rain, read_weather
 
@@ -71,3 +74,26 @@ def fold_clean_reports(spark: SparkSession, weather: DataFrame, rain: DataFrame,
     overwrite_partitions(pairs.select(*HOURLY_COLUMNS), table_path, MONTHLY)
     ledger.record([batch_id])
     return True
+
+
+def merge_latest_reports(spark: SparkSession, weather_raw: DataFrame, table_path: str,
+                         ledger_path: str) -> None:
+    """Merge weather lines into a stored table of the best report per site and hour.
+
+    A higher version replaces a lower one, whichever arrives first, and merging the same
+    lines again changes nothing. Only the months of the given lines are read and
+    rewritten. :func:`read_latest_reports` reads the table.
+    """
+    def merged() -> DataFrame:
+        new = best_reports(report_versions(weather_raw)).withColumns(
+            {"year": F.year("ob_time"), "month": F.month("ob_time")})
+        stored = in_partitions(read_or_empty(spark, table_path, new.schema), new, MONTHLY)
+        return best_reports(stored.unionByName(new)).withColumns(
+            {"year": F.year("ob_time"), "month": F.month("ob_time")})
+
+    merge_once(spark, uuid.uuid4().hex, merged, table_path, MONTHLY, ledger_path)
+
+
+def read_latest_reports(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored reports as flat columns."""
+    return report_values(spark.read.parquet(table_path))

@@ -237,12 +237,17 @@ def test_weather_value_rules(spark):
     ]
     raw = spark.createDataFrame(rows, "src_id string, ob_time string, air_temperature string, "
                                       "wind_speed string, wind_direction string")
+    raw = raw.withColumns({"id": F.lit(" 0042"), "id_type": F.lit(" WMO"),
+                           "met_domain_name": F.lit(" SYNOP")})
     annotated = annotate_weather_values(raw)
     failing = {r.ob_time.hour: (r.rule, r.air_temperature_raw)
                for r in failing_weather_values(annotated).collect()}
     assert failing == {0: ("temperature", "-50.0"), 1: ("wind_speed", "45"),
                        2: ("wind_direction", "10"), 3: ("junk", "n/a")}
-    assert sorted(r.ob_time.hour for r in passing_weather_values(annotated).collect()) == [4, 5]
+    passing = sorted(passing_weather_values(annotated).collect(), key=lambda r: r.ob_time)
+    assert [r.ob_time.hour for r in passing] == [4, 5]
+    assert tuple(passing[1])[:4] == ("1", "WMO", "SYNOP", "42")
+    assert tuple(passing[1])[5:] == (-40.0, 0, 360)
 
 
 def test_command_line_station_activity(spark, edge_files):
