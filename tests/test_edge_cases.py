@@ -272,3 +272,16 @@ def test_small_building_blocks(spark):
     assert [r.x for r in filled] == [0, 3, 1] and filled[2].y is None
     assert [r.x for r in preview(df, 2, [F.col("x").asc_nulls_first()]).collect()] == [None, 1]
     assert cluster_by_key(df, ["name"], 3).rdd.getNumPartitions() == 3
+
+
+def test_duration_outliers_of_a_station_pair(spark):
+    # Made-up trips for this test: twenty alike and one far longer; the way back is a pair of its own.
+    from dockflow.operators.routes import duration_outliers
+    rows = [(i, "f", 1, 2, 600) for i in range(20)] + [
+        (20, "f", 1, 2, 6600), (21, "f", 2, 1, 6600), (22, "f", 1, 2, None),
+        (23, "f", 1, 2, -5), (24, "f", None, 2, 99999)]
+    trips = spark.createDataFrame(rows, "rental_id long, extract_file string, "
+                                        "start_station_id long, end_station_id long, duration_s long")
+    found = duration_outliers(trips).collect()
+    assert [r.rental_id for r in found] == [20]
+    assert found[0].z == pytest.approx(20 ** 0.5)
