@@ -38,3 +38,26 @@ def test_page_texts(spark):
     got = {r.page_id: r.text for r in main_text.main_texts(frame).collect()}
     assert got == {1: "A&B one two three", 2: "first story", 3: "second story",
                    4: "home news weather sport travel money food style", 5: "", 6: ""}
+
+
+def test_runs_that_a_host_repeats_leave_articles(spark):
+    # Made-up pages.
+    notice = "<p>our offices stay closed on all public holidays this year</p>"
+    pages = [(i, f"http://a.org/{i}", f"<article><p>story begins {i}</p>{notice}<p>{i} ends</p></article>") for i in range(3)]
+    pages += [(3, "http://a.org/3", pages[0][2] + "<footer>again</footer>"), (4, "http://b.org/4", f"<article>{notice}</article>")]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in main_text.main_texts(frame).collect()}
+    assert got == {0: "story begins 0 0 ends", 1: "story begins 1 1 ends", 2: "story begins 2 2 ends",
+                   3: "story begins 0 0 ends", 4: "our offices stay closed on all public holidays this year"}
+
+
+def test_shared_runs_against_all_windows(spark):
+    rng = np.random.default_rng(4)
+    texts = [" ".join(rng.choice(list("abc"), rng.integers(0, 60))) for _ in range(60)]
+    frame = spark.createDataFrame([(i, f"http://h{i % 3}.org", t) for i, t in enumerate(texts)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in main_text.main_texts(frame).collect()}
+    for i, text in enumerate(texts):
+        words = text.split()
+        others = [f" {t} " for t in texts[i % 3 :: 3] if t != text]
+        gone = {k + j for k in range(len(words) - 7) for j in range(8) if any(f" {' '.join(words[k : k + 8])} " in t for t in others)}
+        assert got[i] == " ".join(w for k, w in enumerate(words) if k not in gone)
