@@ -61,3 +61,17 @@ def test_shared_runs_against_all_windows(spark):
         others = [f" {t} " for t in texts[i % 3 :: 3] if t != text]
         gone = {k + j for k in range(len(words) - 7) for j in range(8) if any(f" {' '.join(words[k : k + 8])} " in t for t in others)}
         assert got[i] == " ".join(w for k, w in enumerate(words) if k not in gone)
+
+
+def test_skipped_elements_end_before_the_article():
+    # Made-up pages.
+    article = "<article><p>the whole long story</article>"
+    for page in (f"<div class='no-sidebar with-comments'>{article}</div>", f"<div class='widget'><div id=related>{article}</div></div>",
+                 f"<form>{article}<p>bye</form>", f"<p class='ad'>buy{article}", f"<ul><li class=share>x<li class=share>y</ul>{article}",
+                 f"{article}<aside><article>teaser</article></aside>", f"<div class=widget>{article[:-10]}",
+                 article.replace("<article", "<article class='post sponsored'"),
+                 "<article><p class=ad>buy<p>the whole long story</article>",
+                 "<article><div class=ad><p>buy<div>it</div></div>the whole long story<p class=ad>now</article><p>more"):
+        assert main_text.blocks(page) == ["the whole long story"], page
+    assert main_text.blocks("<main>a longer text<div class=related><article>teaser</article></div></main>") == ["a longer text"]
+    assert main_text.blocks("<ul><li class=ad>x<ul><li>y</ul>z<li>kept</ul>") == ["kept"]
