@@ -1,19 +1,26 @@
 """Conversations rebuilt from messages that quote each other.
 
-Lines that start with ``>`` are quoted, one level per mark. Each line, without marks,
-case and spacing, is hashed and joined to the first message that wrote it as its own.
-The message most of whose lines are quoted at the first level is the one replied to.
+Lines that start with ``>`` are quoted, one level per mark. A reply's passages at levels
+one and two are the own text of the message that it answers and what that one quoted
+itself, so the pair of them tells apart messages that repeat a text. Replies that leave
+out the second level are linked by the first, and those that quote in part by lines.
+Texts are compared by hashes without marks, case and spacing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.llm.texts import saved
 from dockflow.session import RoundStore
 
-#: Shorter lines, such as greetings, link nothing.
+#: Shorter lines, such as greetings, link nothing on their own.
 LEAST_CHARS = 12
 _MARKS = r"^(\\s*>)+\\s?"
 _INTRODUCES = r"(?i)^\\s*(on|am|le|el)\\b.{0,200}\\b(wrote|schrieb|écrit|escribió)\\s*:\\s*$"
@@ -35,20 +42,66 @@ def quote_levels(messages: DataFrame) -> DataFrame:
             'hash', CASE WHEN length({plain}) >= {LEAST_CHARS} THEN xxhash64({plain}) END))"""))
 
 
+def _passages(parsed: DataFrame) -> DataFrame:
+    """``(message_id, key, own, rank)``: what each message wrote and what it quotes.
+
+    ``rank`` is 2 for pairs of passages, 1 for passages and 0 for lines.
+    """
+    level = lambda n: F.expr(
+        f"lower(trim(regexp_replace(array_join(transform(filter(lines, l -> l.level = {n}), l -> l.line), ' '), '\\\\s+', ' ')))")
+    texts = parsed.where("message_id IS NOT NULL").select("message_id", "lines", *(level(n).alias(f"t{n}") for n in range(3)))
+    found = F.expr(f"""
+        concat(flatten(transform(array(struct(true AS own, t0 AS text, t1 AS above), struct(false AS own, t1 AS text, t2 AS above)),
+            t -> IF(length(t.text) >= {LEAST_CHARS}, array(struct(xxhash64(t.text, t.above, 2) AS key, t.own AS own, 2 AS rank),
+                                        struct(xxhash64(t.text, 1) AS key, t.own AS own, 1 AS rank)), array()))),
+            transform(filter(lines, l -> l.level < 2 AND l.hash IS NOT NULL),
+                l -> struct(l.hash AS key, l.level = 0 AS own, 0 AS rank)))""")
+    return texts.select("message_id", F.explode(found).alias("f")).select("message_id", "f.*")
+
+
+def _latest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each quotation the last message before it that wrote the key, if this partition has it.
+
+    Input is sorted by key and message. A row without ``message_id`` hands the last
+    writer of the partition's last key to the partitions after it.
+    """
+    names = ["message_id", "key", "rank", "origin"]
+    key, origin = None, None
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys, own, ids = batch.column("key").to_numpy(), np.array(batch.column("own")), batch.column("message_id")
+        at = np.arange(len(keys))
+        first = np.maximum.accumulate(np.where(np.append(True, keys[1:] != keys[:-1]), at, 0))
+        last = np.maximum.accumulate(np.where(own, at, -1))
+        origins = ids.take(pa.array(last, mask=last < first))
+        if keys[0] == key:
+            origins = pc.if_else(pa.array((last < first) & (first == 0)), origin, origins)
+        key, origin = keys[-1], origins[-1]
+        yield pa.RecordBatch.from_arrays([ids, batch.column("key"), batch.column("rank"), origins], names).filter(pa.array(~own))
+    if origin is not None and origin.is_valid:
+        yield pa.RecordBatch.from_arrays(
+            [pa.nulls(1, origin.type), pa.array([key], pa.int64()), pa.array([0], pa.int32()), pa.array([origin.as_py()], origin.type)], names)
+
+
 def reply_links(parsed: DataFrame) -> DataFrame:
-    """``(message_id, reply_to)``: the earlier message that each message quotes most.
+    """``(message_id, reply_to)``: the earlier message that each message quotes best.
 
-    Ids give the order of writing. Between equally quoted messages the latest counts.
-    A line that many messages wrote belongs to the first, so it links each quoting
-    message once.
+    Ids give the order of writing. A pair of passages counts before a passage, and that
+    before any number of lines. Of messages that wrote the same, the latest before the
+    reply counts.
     """
-    lines = parsed.select("message_id", F.explode("lines").alias("l")).where("l.hash IS NOT NULL").select(
-        "message_id", "l.hash", "l.level")
-    first = lines.where("level = 0").groupBy("hash").agg(F.min("message_id").alias("origin"))
-    quoted = lines.where("level = 1").groupBy("hash", "message_id").count()
-    votes = quoted.join(first, "hash").where("origin < message_id").groupBy("message_id", "origin").agg(
-        F.sum("count").alias("votes"))
-    return votes.groupBy("message_id").agg(F.max_by("origin", F.struct("votes", "origin")).alias("reply_to"))
+    kind = parsed.schema["message_id"].dataType.simpleString()
+    # Ranges of key and message split a text that many messages wrote over several tasks.
+    found = saved(_passages(parsed).repartitionByRange("key", "message_id").sortWithinPartitions("key", "message_id", "own")
+                  .mapInArrow(_latest, f"message_id {kind}, key long, rank int, origin {kind}"), "quotations")
+    handed = found.where("message_id IS NULL").select("key", F.col("origin").alias("before"))
+    late = (found.where("message_id IS NOT NULL AND origin IS NULL").join(F.broadcast(handed), "key").where("before < message_id")
+            .groupBy("message_id", "key", "rank").agg(F.max("before").alias("origin")))
+    votes = (found.where("message_id IS NOT NULL AND origin IS NOT NULL").select("message_id", "origin", "rank")
+             .union(late.select("message_id", "origin", "rank"))
+             .groupBy("message_id", "origin").agg(F.max("rank").alias("rank"), F.count(F.lit(1)).alias("votes")))
+    return votes.groupBy("message_id").agg(F.max_by("origin", F.struct("rank", "votes", "origin")).alias("reply_to"))
 
 
 def threads(messages: DataFrame) -> DataFrame:

@@ -144,6 +144,20 @@ def test_threads_follow_nested_quotes(spark):
     assert {r.message_id: r.text for r in out}[3] == "thanks to all of you"
 
 
+def test_repeated_texts_stay_in_their_conversations(spark):
+    # Made-up messages: two conversations with the same question after different texts, and many with the same first text.
+    again = "Could you explain that again?"
+    rows = [(1, "the moon is made of rock"), (2, "the sun is made of plasma"), (3, f"> the moon is made of rock\n{again}"),
+            (4, f"> the sun is made of plasma\n{again}"), (5, f"> > the moon is made of rock\n> {again}\nRock, I said."),
+            (6, f"> > the sun is made of plasma\n> {again}\nPlasma, I said."), (7, f"> {again}\nMe too, please do so.")]
+    want = {1: None, 2: None, 3: 1, 4: 2, 5: 3, 6: 4, 7: 4}
+    for i in range(100, 1000, 2):
+        rows += [(i, "hello to everybody"), (i + 1, f"> hello to everybody\nanswer number {i}")]
+        want |= {i: None, i + 1: i}
+    out = quotations.threads(spark.createDataFrame(rows, "message_id long, text string").repartition(7)).collect()
+    assert {r.message_id: r.reply_to for r in out} == want
+
+
 def test_operators_take_empty_tables(docs, spark):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
