@@ -9,13 +9,9 @@ Texts are compared by hashes without marks, case and spacing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from dockflow.llm.texts import saved
 from dockflow.session import RoundStore
@@ -52,53 +48,30 @@ def _passages(parsed: DataFrame) -> DataFrame:
     texts = parsed.where("message_id IS NOT NULL").select("message_id", "lines", *(level(n).alias(f"t{n}") for n in range(3)))
     found = F.expr(f"""
         concat(flatten(transform(array(struct(true AS own, t0 AS text, t1 AS above), struct(false AS own, t1 AS text, t2 AS above)),
-            t -> IF(length(t.text) >= {LEAST_CHARS}, array(struct(xxhash64(t.text, t.above, 2) AS key, t.own AS own, 2 AS rank),
-                                        struct(xxhash64(t.text, 1) AS key, t.own AS own, 1 AS rank)), array()))),
+            t -> IF(t.text <> '', array(struct(xxhash64(t.text, t.above, 2) AS key, t.own AS own, 2 AS rank),
+                                struct(xxhash64(t.text, 1) AS key, t.own AS own, 1 AS rank)), array()))),
             transform(filter(lines, l -> l.level < 2 AND l.hash IS NOT NULL),
                 l -> struct(l.hash AS key, l.level = 0 AS own, 0 AS rank)))""")
     return texts.select("message_id", F.explode(found).alias("f")).select("message_id", "f.*")
 
 
-def _latest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each quotation the last message before it that wrote the key, if this partition has it.
-
-    Input is sorted by key and message. A row without ``message_id`` hands the last
-    writer of the partition's last key to the partitions after it.
-    """
-    names = ["message_id", "key", "rank", "origin"]
-    key, origin = None, None
-    for batch in batches:
-        if not len(batch):
-            continue
-        keys, own, ids = batch.column("key").to_numpy(), np.array(batch.column("own")), batch.column("message_id")
-        at = np.arange(len(keys))
-        first = np.maximum.accumulate(np.where(np.append(True, keys[1:] != keys[:-1]), at, 0))
-        last = np.maximum.accumulate(np.where(own, at, -1))
-        origins = ids.take(pa.array(last, mask=last < first))
-        if keys[0] == key:
-            origins = pc.if_else(pa.array((last < first) & (first == 0)), origin, origins)
-        key, origin = keys[-1], origins[-1]
-        yield pa.RecordBatch.from_arrays([ids, batch.column("key"), batch.column("rank"), origins], names).filter(pa.array(~own))
-    if origin is not None and origin.is_valid:
-        yield pa.RecordBatch.from_arrays(
-            [pa.nulls(1, origin.type), pa.array([key], pa.int64()), pa.array([0], pa.int32()), pa.array([origin.as_py()], origin.type)], names)
-
-
 def reply_links(parsed: DataFrame) -> DataFrame:
     """``(message_id, reply_to)``: the earlier message that each message quotes best.
 
     Ids give the order of writing. A pair of passages counts before a passage, and that
     before any number of lines. Of messages that wrote the same, the latest before the
-    reply counts.
+    reply counts. Passages count whatever their length.
     """
-    kind = parsed.schema["message_id"].dataType.simpleString()
     # Ranges of key and message split a text that many messages wrote over several tasks.
-    found = saved(_passages(parsed).repartitionByRange("key", "message_id").sortWithinPartitions("key", "message_id", "own")
-                  .mapInArrow(_latest, f"message_id {kind}, key long, rank int, origin {kind}"), "quotations")
-    handed = found.where("message_id IS NULL").select("key", F.col("origin").alias("before"))
-    late = (found.where("message_id IS NOT NULL AND origin IS NULL").join(F.broadcast(handed), "key").where("before < message_id")
+    rows = saved(_passages(parsed).repartitionByRange("key", "message_id").withColumn("part", F.spark_partition_id()), "quotations")
+    writer = F.when(F.col("own"), F.col("message_id"))
+    before = Window.partitionBy("key", "part").orderBy("message_id", "own").rowsBetween(Window.unboundedPreceding, 0)
+    found = rows.withColumn("origin", F.last(writer, ignorenulls=True).over(before)).where("NOT own")
+    # The last key of a range may go on in the next ones, which then lack its last writer.
+    handed = rows.groupBy("part").agg(F.max(F.struct("key", writer.alias("before"))).alias("h")).select("h.*").where("before IS NOT NULL")
+    late = (found.where("origin IS NULL").join(F.broadcast(handed), "key").where("before < message_id")
             .groupBy("message_id", "key", "rank").agg(F.max("before").alias("origin")))
-    votes = (found.where("message_id IS NOT NULL AND origin IS NOT NULL").select("message_id", "origin", "rank")
+    votes = (found.where("origin IS NOT NULL").select("message_id", "origin", "rank")
              .union(late.select("message_id", "origin", "rank"))
              .groupBy("message_id", "origin").agg(F.max("rank").alias("rank"), F.count(F.lit(1)).alias("votes")))
     return votes.groupBy("message_id").agg(F.max_by("origin", F.struct("rank", "votes", "origin")).alias("reply_to"))
@@ -117,15 +90,16 @@ def threads(messages: DataFrame) -> DataFrame:
     links = saved(reply_links(parsed), "replies")
     store = RoundStore(messages.sparkSession, "threads")
     # Every round doubles the distance that a message has looked back.
-    above = store.save(links.select("message_id", F.col("reply_to").alias("up"), F.lit(1).cast("long").alias("depth")))
-    while True:
+    above = store.save(links.select(
+        "message_id", F.col("reply_to").alias("up"), F.lit(1).cast("long").alias("depth"), F.lit(True).alias("moved")))
+    while not above.where("moved").isEmpty():
         higher = above.select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        step = store.save(above.join(higher, "up", "left").select(
+        # Messages that have reached their first one stay as they are.
+        step = above.where("moved").join(higher, "up", "left").select(
             "message_id", F.coalesce("next", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("next").isNotNull().alias("moved")))
-        above = step.drop("moved")
-        if step.where("moved").isEmpty():
-            break
+            F.col("next").isNotNull().alias("moved"))
+        above = store.save(step.union(above.where("NOT moved")))
+    above = above.drop("moved")
     own = F.expr("trim(array_join(transform(filter(lines, l -> l.level = 0), l -> l.line), '\n'))")
     return (parsed.select("message_id", own.alias("text"))
             .join(links, "message_id", "left").join(above, "message_id", "left")

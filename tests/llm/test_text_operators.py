@@ -158,6 +158,14 @@ def test_repeated_texts_stay_in_their_conversations(spark):
     assert {r.message_id: r.reply_to for r in out} == want
 
 
+def test_short_replies_are_linked(spark):
+    # Made-up messages.
+    rows = [(1, "Shall we meet at noon?"), (2, "> Shall we meet at noon?\nYes,\nplease"), (3, "> > Shall we meet at noon?\n> Yes,\n> please\nOk"),
+            (4, "> > Yes,\n> > please\n> Ok\nBye")]
+    out = quotations.threads(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r.message_id: (r.reply_to, r.conversation_id) for r in out} == {1: (None, 1), 2: (1, 1), 3: (2, 1), 4: (3, 1)}
+
+
 def test_operators_take_empty_tables(docs, spark):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
