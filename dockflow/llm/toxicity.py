@@ -207,8 +207,8 @@ def toxic_spans(docs: DataFrame, field: Field | None, spans: bool = True) -> Dat
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Toxicity score of every document; a fifth of the labels is held out for tests."""
+    """Toxicity score and toxic spans of every document; a fifth of the labels is held out for tests."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     field = fit(docs, spark.read.parquet(f"{root}/labels.parquet").where(remainder("doc_id", 5) != 0))
-    return toxic_spans(docs, field, spans=False).select(
-        "doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return toxic_spans(docs, field).select(
+        "doc_id", (remainder("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")

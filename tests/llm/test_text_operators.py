@@ -184,3 +184,8 @@ def test_scores_on_held_out_labels(spark, data_dir, scorer, label):
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", label)
     rows = scorer(spark, root).join(labels, "doc_id").where("held_out").collect()
     assert np.mean([r.predicted == r[label] for r in rows]) > 0.93
+
+
+def test_toxic_documents_have_spans(spark, data_dir):
+    rows = toxicity.toxicity_scores(spark, os.path.join(data_dir, "sf0.01")).where("predicted = 1").collect()
+    assert rows and all(r.spans for r in rows)
