@@ -11,79 +11,13 @@ their length, so no task ever holds more than its own rows.
 from __future__ import annotations
 
 import os
-import zlib
-from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.window import Window
-from tokenizers import Tokenizer
 
-from dockflow.llm.texts import saved
+from dockflow.llm.tokens import packed_by_plan
 
 WINDOW = 4096
-#: Ranks are counted in so many parts per length, so that a common length is no hot key.
-PARTS = 64
-#: Words whose ids a task remembers; beyond that it starts anew.
-REMEMBERED = 400_000
-
-
-class _WordIds(dict):
-    """The token ids of white-space separated words, as little-endian 32-bit bytes."""
-
-    def __init__(self, source: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(source)
-        self.tokenizer.encode_special_tokens = True
-
-    def learn(self, words: set[str]) -> None:
-        if len(self) + len(words) > REMEMBERED:
-            self.clear()
-        new = [w for w in words if w not in self]
-        for word, ids in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(ids.ids, "<u4").tobytes()
-
-
-def _pieces(batches: Iterator[pa.RecordBatch], source, window: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    known = _WordIds(source.value)
-    end = np.array([end_id], "<u4").tobytes()
-    for batch in batches:
-        ids, texts = batch.column(0), batch.column(1)
-        for first in range(0, len(batch), 256):
-            rows, starts, lengths, sums, totals = [], [], [], [], []
-            split = [(t or "").replace("\n", " ").split(" ") for t in texts.slice(first, 256).to_pylist()]
-            known.learn(set().union(*split))
-            for row, words in enumerate(split, first):
-                tokens = b"".join([known[w] for w in words]) + end
-                total = len(tokens) // 4
-                for start in range(0, total, window):
-                    piece = tokens[4 * start : 4 * (start + window)]
-                    rows.append(row)
-                    starts.append(start)
-                    lengths.append(len(piece) // 4)
-                    sums.append(zlib.crc32(piece))
-                    totals.append(total)
-            yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(rows)), *(pa.array(x, pa.int64()) for x in (starts, lengths, sums, totals))],
-                ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
-
-
-def pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = 2) -> DataFrame:
-    """Each document's token ids, closed by ``end_id``, cut into windows and a remainder.
-
-    ``tokenizer`` is the path of a tokenizer file whose tokens never span white space.
-    A null or empty text has the closing id alone.
-    """
-    with open(tokenizer, encoding="utf-8") as file:
-        source = docs.sparkSession.sparkContext.broadcast(file.read())
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        partial(_pieces, source=source, window=window, end_id=end_id),
-        f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long")
 
 
 def combinations(counts: np.ndarray, window: int, choices: int = 24) -> np.ndarray:
@@ -157,32 +91,6 @@ def plan(counts: np.ndarray, window: int = WINDOW) -> list[tuple[int, list[int]]
     return out
 
 
-def _places(plan_: list[tuple[int, list[int]]], window: int) -> tuple[np.ndarray, ...]:
-    """Per length and first rank: the sequence that takes it, and the offset there."""
-    taken, rows, sequence = np.zeros(window + 1, np.int64), [], 0
-    for times, lengths in plan_:
-        offset = 0
-        for length in lengths:
-            rows.append((length, taken[length], sequence, offset))
-            taken[length] += times
-            offset += length
-        sequence += times
-    table = np.array(sorted(rows), np.int64).reshape(-1, 4)
-    return tuple(table.T)
-
-
-def _placed(batches: Iterator[pa.RecordBatch], places) -> Iterator[pa.RecordBatch]:
-    lengths, ranks, sequences, offsets = places.value
-    keys = lengths * (1 << 48) + ranks
-    for batch in batches:
-        rank = batch.column("rank").to_numpy()
-        at = np.searchsorted(keys, batch.column("length").to_numpy() * (1 << 48) + rank, "right") - 1
-        names = batch.schema.names[:-1]
-        yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:-1], pa.array(sequences[at] + rank - ranks[at]), pa.array(offsets[at])],
-            [*names, "sequence_id", "offset"])
-
-
 def packed(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = 2) -> DataFrame:
     """One row per piece of a document, with its sequence and its offset there.
 
@@ -190,25 +98,7 @@ def packed(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int =
     token lies in one piece; pieces of a sequence follow each other from offset 0. An
     empty table gives no rows.
     """
-    cut = saved(pieces(docs, tokenizer, window, end_id)
-                .withColumn("part", F.pmod(F.monotonically_increasing_id(), F.lit(PARTS))), "pieces")
-    sizes = cut.groupBy("length", "part").count()
-    sizes = saved(sizes, "lengths")
-    counts = np.zeros(window + 1, np.int64)
-    for length, n in sizes.groupBy("length").agg(F.sum("count")).collect():
-        counts[length] = n
-    context = docs.sparkSession.sparkContext
-    places = context.broadcast(_places(plan(counts, window), window))
-    # At most window x PARTS rows, whatever the input.
-    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = sizes.select("length", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
-    order = Window.partitionBy("length", "part").orderBy("doc_id", "start", "ids_crc32")
-    ranked = (cut.withColumn("nth", F.row_number().over(order) - 1).join(F.broadcast(before), ["length", "part"])
-              .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", (F.col("nth") + F.col("before")).alias("rank")))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return ranked.mapInArrow(
-        partial(_placed, places=places),
-        f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
+    return packed_by_plan(docs, tokenizer, window, end_id, plan)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
