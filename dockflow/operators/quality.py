@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +15,14 @@ RAW_JOURNEY_COLUMNS = ["rental_id", "duration", "bike_id", "end_date", "end_stat
                        "start_station_name", "extract_file"]
 
 
-def annotate_journeys(raw: DataFrame) -> DataFrame:
-    """Raw journey columns, the parsed trip as struct ``parsed``, and ``reason``.
+def annotate_journeys(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Raw journey columns (and those in ``keep``), the parsed trip as struct ``parsed``, and ``reason``.
 
     ``reason`` is null for a usable line; otherwise the first of
     'bad_start_time', 'bad_start_station', 'bad_end_time', 'bad_end_station' and
     'negative_duration' that applies. Unreturned rentals (no end) are usable.
     """
-    with_parsed = raw.select(*RAW_JOURNEY_COLUMNS, F.struct(*parsed_columns()).alias("parsed"))
+    with_parsed = raw.select(*RAW_JOURNEY_COLUMNS, *keep, F.struct(*parsed_columns()).alias("parsed"))
 
     def p(c: str):
         return F.col(f"parsed.{c}")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dockflow.sources.schemas import (
     RAIN_SCHEMA,
+    SITE_DATES,
     SITE_SCHEMA,
     STATION_SCHEMA,
     TRIP_CSV_SCHEMA,
@@ -62,15 +63,19 @@ def read_stations(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_sites(spark: SparkSession, path: str) -> DataFrame:
-    """Read the tab-separated weather-site list with its header."""
-    return (spark.read
-            .option("header", True)
-            .option("sep", "\t")
-            .option("enforceSchema", False)
-           # Otherwise Spark checks only the names of the columns that a query reads.
-           .option("columnPruning", False)
-            .schema(SITE_SCHEMA)
-            .csv(path))
+    """Read the tab-separated weather-site list, whose columns its header names.
+
+    Columns may come in any order and further ones are ignored. Lists without opening and
+    closing dates have nulls there; a list that lacks another column fails.
+    """
+    raw = spark.read.option("header", True).option("sep", "\t").csv(path)
+    found = {name.strip().lower(): name for name in raw.columns}
+    missing = [f.name for f in SITE_SCHEMA if f.name not in found and f.name not in SITE_DATES]
+    if missing:
+        raise ValueError(f"the site list lacks {', '.join(missing)}")
+    return raw.select(*[
+        (F.col(f"`{found[f.name]}`") if f.name in found else F.lit(None)).try_cast(f.dataType).alias(f.name)
+        for f in SITE_SCHEMA])
 
 
 def _read_positional(spark: SparkSession, paths, schema) -> DataFrame:
