@@ -106,3 +106,17 @@ def bike_idle_gaps(trips: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trips"), F.min("start_ts").alias("first_start"),
                  F.max("end_ts").alias("last_end"),
                  F.max(whole_minutes("prev_end_ts", "start_ts")).alias("longest_idle_minutes")))
+
+
+def bike_whereabouts(trips: DataFrame) -> DataFrame:
+    """Where each bike stands by its last rental line, and since when.
+
+    The last line has the latest start, then the greatest rental id, file name, end time and
+    end station (nulls lowest). A bike without an end time or station is still out, since
+    its start. A grouped maximum, combined before the shuffle.
+    """
+    last = F.max(F.struct("start_ts", "rental_id", "extract_file", "end_ts", "end_station_id")).alias("last")
+    returned = F.col("last.end_ts").isNotNull() | F.col("last.end_station_id").isNotNull()
+    return (trips.where(F.col("start_ts").isNotNull()).groupBy("bike_id").agg(last)
+            .select("bike_id", "last.rental_id", returned.alias("returned"), F.col("last.end_station_id").alias("station_id"),
+                    F.when(returned, F.col("last.end_ts")).otherwise(F.col("last.start_ts")).alias("since")))

@@ -11,9 +11,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The five input tables of the project, read lazily from one folder.
+    """The six input tables of the project, read lazily from one folder.
 
     ``journeys``        raw trip export lines (text times and station ids)
+    ``ebike_journeys``  raw e-bike trip export lines, in the same layout
     ``docks``           docking stations with district, location and position
     ``weather_sites``   weather-site identifiers and positions
     ``weather_reports`` raw hourly weather report lines (padded text)
@@ -25,6 +26,6 @@ class Tables:
         self.root = root
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in ("journeys", "docks", "weather_sites", "weather_reports", "rain_reports"):
+        if name in ("journeys", "ebike_journeys", "docks", "weather_sites", "weather_reports", "rain_reports"):
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("journeys", "docks", "weather_sites", "weather_reports", "rain_reports")
+TABLES = ("journeys", "ebike_journeys", "docks", "weather_sites", "weather_reports", "rain_reports")
 
 
 def duckdb_over(root: str) -> duckdb.DuckDBPyConnection:
