@@ -33,10 +33,10 @@ def test_page_texts(spark):
     menu = "<p>home news weather sport travel money food style</p>"
     article = "<nav>menu</nav><article><h1>A&amp;B</h1><p>one <b>t</b>wo<br>three<div class='comments'><p>no</p></div></article>"
     pages = [(1, "http://a.org/1", article + "<footer>no</footer>"), (2, "http://a.org/2", menu + "<p>first story"),
-             (3, "http://a.org/3", menu + "<div>second story</div>"), (4, "http://b.org/3", menu), (5, None, None), (6, "x", "")]
+             (3, "http://a.org/3", menu + "<div>second story</div>"), (7, "http://a.org/7", menu + "<h2>third</h2>story"), (4, "http://b.org/3", menu), (5, None, None), (6, "x", "")]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
     got = {r.page_id: r.text for r in main_text.main_texts(frame).collect()}
-    assert got == {1: "A&B one two three", 2: "first story", 3: "second story",
+    assert got == {1: "A&B one two three", 2: "first story", 3: "second story", 7: "third story",
                    4: "home news weather sport travel money food style", 5: "", 6: ""}
 
 
@@ -51,16 +51,30 @@ def test_runs_that_a_host_repeats_leave_articles(spark):
                    3: "story begins 0 0 ends", 4: "our offices stay closed on all public holidays this year"}
 
 
-def test_shared_runs_against_all_windows(spark):
+def test_common_runs_against_all_windows(spark):
+    """Runs on most pages of a host go; runs that fewer pages share stay whole."""
     rng = np.random.default_rng(4)
     texts = [" ".join(rng.choice(list("abc"), rng.integers(0, 60))) for _ in range(60)]
-    frame = spark.createDataFrame([(i, f"http://h{i % 3}.org", t) for i, t in enumerate(texts)], "page_id long, url string, html string")
-    got = {r.page_id: r.text for r in main_text.main_texts(frame).collect()}
+    texts += [texts[0], texts[3], texts[3], *(["a b c a b c a b c"] * 2)]
+    hosts = [i % 3 for i in range(63)] + [7, 7]
+    frame = spark.createDataFrame([(i, f"http://h{h}.org", t) for i, (h, t) in enumerate(zip(hosts, texts))], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in main_text.main_texts(frame, run=4).collect()}
+    removed = kept = 0
     for i, text in enumerate(texts):
-        words = text.split()
-        others = [f" {t} " for t in texts[i % 3 :: 3] if t != text]
-        gone = {k + j for k in range(len(words) - 7) for j in range(8) if any(f" {' '.join(words[k : k + 8])} " in t for t in others)}
+        words, pages = text.split(), {f" {t} " for h, t in zip(hosts, texts) if h == hosts[i]}
+        share = [sum(f" {' '.join(words[k : k + 4])} " in p for p in pages) for k in range(len(words) - 3)]
+        gone = {k + j for k, n in enumerate(share) for j in range(4) if n >= 3 and 2 * n > len(pages)}
         assert got[i] == " ".join(w for k, w in enumerate(words) if k not in gone)
+        removed, kept = removed + len(gone), kept + sum(1 < n and 2 * n <= len(pages) for n in share)
+    assert removed and kept
+
+
+def test_articles_of_a_table_stay_whole(spark, data_dir):
+    pages = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet")
+    rows = pages.collect()
+    got = {r.page_id: r.text for r in main_text.main_texts(pages).collect()}
+    assert len(got) == len(rows)
+    assert all(got[r.page_id] == " ".join(main_text.blocks(r.html or "")) for r in rows)
 
 
 def test_skipped_elements_end_before_the_article():
