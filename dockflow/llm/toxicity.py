@@ -3,7 +3,8 @@
 Words of toxic documents that hardly occur in clean ones are the labelled toxic tokens
 to learn from. The field has two tags, weights for each word and its
 beginnings, and weights for adjacent tags. Forward-backward gives each word's probability
-of being toxic; a document is as toxic as its most toxic word.
+of being toxic; a document is as toxic as its two most toxic words together, since one
+doubtful word also turns up in long clean texts.
 """
 
 from __future__ import annotations
@@ -79,10 +80,15 @@ class Field:
         return 1 / (1 + np.exp(-np.clip(flat[at - LEAD], -40, 40)))
 
     def raw(self, chances: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-        """Log-odds of each row's most toxic word; rows without words have the least."""
+        """Summed log-odds of each row's two most toxic words; missing words have the least."""
         odds = np.append(np.log(np.maximum(chances, 1e-7)) - np.log1p(-np.minimum(chances, 1 - 1e-7)), -16.2)
-        out = np.maximum.reduceat(odds, firsts[:-1])
-        return np.where(np.diff(firsts) > 0, out, -16.2)
+        filled = np.diff(firsts) > 0
+        first = np.maximum.reduceat(odds, firsts[:-1])
+        # Take each row's first greatest word out, then look again.
+        rows = np.repeat(np.arange(len(filled)), np.diff(firsts))
+        tops = np.flatnonzero(odds[:-1] == first[rows])
+        odds[tops[np.append(True, np.diff(rows[tops]) > 0)[: len(tops)]]] = -16.2
+        return np.where(filled, first + np.maximum.reduceat(odds, firsts[:-1]), -32.4)
 
     def scores(self, chances: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.raw(chances, firsts) * self.line[0] + self.line[1])))
@@ -91,40 +97,35 @@ class Field:
 def _tags(features: np.ndarray, firsts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Token labels: words of toxic rows with a feature that belongs to toxic rows.
 
-    A feature does if chance would not give any feature of the sample its share of toxic
-    rows: its likelihood ratio must exceed the number of features.
+    A feature does if most words that have it stand in toxic rows, and if chance would not
+    give any feature of the sample its share of toxic rows: its likelihood ratio must exceed
+    the number of features.
     """
     rows = np.repeat(np.arange(len(toxic)), np.diff(firsts))
-    seen = np.zeros((2, BUCKETS))
+    seen, words = np.zeros((2, BUCKETS)), np.zeros((2, BUCKETS))
     for kind in range(features.shape[1]):
+        words += [np.bincount(features[toxic[rows] == k, kind], minlength=BUCKETS) for k in (False, True)]
         pairs = np.unique(rows * BUCKETS + features[:, kind])
         np.add.at(seen, (toxic[pairs // BUCKETS].astype(int), pairs % BUCKETS), 1)
     both, share = seen.sum(axis=0), toxic.mean()
     part = seen[1] / np.maximum(1, both)
     ratio = (seen[1] * np.log(np.maximum(part, 1e-9) / share)
              + seen[0] * np.log(np.maximum(1 - part, 1e-9) / (1 - share)))
-    ratio = np.where((part > 0.8) & (ratio > np.log((both > 0).sum() + 1)), ratio, 0)[features].max(axis=1)
+    ratio = np.where((words[1] > 0.8 * words.sum(axis=0)) & (ratio > np.log((both > 0).sum() + 1)), ratio, 0)[features].max(axis=1)
     # Words that only accompany a row's clearest ones, as in copies of one text, stay clean.
     best = np.zeros(len(toxic))
     np.maximum.at(best, rows, ratio)
     return toxic[rows] & (ratio > 0.3 * best[rows])
 
 
-def train(features: np.ndarray, firsts: np.ndarray, toxic: np.ndarray, steps: int = 30) -> Field:
-    """Fit the field to the likelihood of the token labels, then calibrate its scores on other rows."""
-    every, all_firsts, sizes = features, firsts, np.diff(firsts)
-    # Every fourth row is left for the calibration.
-    rest = np.arange(len(toxic)) % 4 > 0
-
-    def only(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.repeat(rows, sizes), np.concatenate([[0], np.cumsum(sizes[rows])])
-
-    words, firsts = only(rest)
-    tags = np.zeros(len(every), bool)
-    tags[words] = _tags(every[words], firsts, toxic[rest])
+def _fitted(features: np.ndarray, firsts: np.ndarray, toxic: np.ndarray, steps: int) -> Field:
+    """A field that makes the token labels of the given rows likely."""
+    sizes = np.diff(firsts)
+    tags = _tags(features, firsts, toxic)
     # The steps run over the toxic rows and as many clean ones.
-    words, firsts = only(rest & (toxic | (np.cumsum(~toxic & rest) <= toxic.sum())))
-    features, tags = every[words], tags[words]
+    rows = toxic | (np.cumsum(~toxic) <= toxic.sum())
+    words, firsts = np.repeat(rows, sizes), np.concatenate([[0], np.cumsum(sizes[rows])])
+    features, tags = features[words], tags[words]
     n = len(tags)
     apart = np.zeros(n, bool)
     apart[firsts[1:-1][firsts[1:-1] < n]] = True
@@ -143,10 +144,20 @@ def train(features: np.ndarray, firsts: np.ndarray, toxic: np.ndarray, steps: in
         slope -= 0.01 * field.weights
         squares += slope ** 2
         field.weights += (0.5 * slope / np.sqrt(squares)).astype(np.float32)
-    if toxic[~rest].any() and not toxic[~rest].all():
-        raw, toxic = field.raw(field.marginals(every, all_firsts), all_firsts)[~rest], toxic[~rest]
-    else:
-        raw = field.raw(field.marginals(every, all_firsts), all_firsts)
+    return field
+
+
+def train(features: np.ndarray, firsts: np.ndarray, toxic: np.ndarray, steps: int = 30, folds: int = 3) -> Field:
+    """Fit the field to all rows, and its scores to rows that a field of the others hasn't seen."""
+    sizes = np.diff(firsts)
+    raw = np.zeros(len(toxic))
+    for fold in range(folds):
+        own = np.arange(len(toxic)) % folds == fold
+        parts = [(features[np.repeat(m, sizes)], np.concatenate([[0], np.cumsum(sizes[m])])) for m in (~own, own)]
+        if own.any() and toxic[~own].any() and not toxic[~own].all():
+            field = _fitted(*parts[0], toxic[~own], steps)
+            raw[own] = field.raw(field.marginals(*parts[1]), parts[1][1])
+    field = _fitted(features, firsts, toxic, steps)
     x, line = np.stack([raw / 10, np.ones(len(raw))], axis=1), np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ line, -35, 35)))
@@ -184,8 +195,11 @@ def _scored(batches: Iterator[pa.RecordBatch], field: Field | None, spans: bool)
                 starts, ends, firsts, features = _tokens(data, offsets)
                 chances = field.marginals(features, firsts)
                 scores = field.scores(chances, firsts)
-                for i in np.flatnonzero(chances > 0.5) if spans else ():
-                    row = int(np.searchsorted(firsts, i, "right")) - 1
+                rows = np.repeat(np.arange(len(scores)), np.diff(firsts))
+                worst = np.maximum.reduceat(np.append(chances, 0), firsts[:-1])[rows]
+                offends = (chances > 0.5) | ((chances == worst) & (scores[rows] >= 0.5))
+                for i in np.flatnonzero(offends) if spans else ():
+                    row = int(rows[i])
                     found[row].append((int(starts[i] - offsets[row]), int(ends[i] - offsets[row])))
             cells = [[{"start": a, "end": b} for a, b in row] for row in found]
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -197,7 +211,8 @@ def toxic_spans(docs: DataFrame, field: Field | None, spans: bool = True) -> Dat
     """``(doc_id, text_key, score, spans)`` for every row of ``docs``.
 
     ``spans`` has the byte offsets, in the lower-case UTF-8 text, of each word more
-    likely toxic than not. Texts without words score lowest; without a field all
+    likely toxic than not, and of the most toxic one in a text that scores 0.5 or more.
+    Texts without words score lowest; without a field all
     scores are 0.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()

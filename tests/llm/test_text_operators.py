@@ -189,3 +189,12 @@ def test_scores_on_held_out_labels(spark, data_dir, scorer, label):
 def test_toxic_documents_have_spans(spark, data_dir):
     rows = toxicity.toxicity_scores(spark, os.path.join(data_dir, "sf0.01")).where("predicted = 1").collect()
     assert rows and all(r.spans for r in rows)
+
+
+def test_toxic_documents_are_found_and_clean_ones_left(spark, data_dir):
+    """Held-out documents: recall and precision apart, since most documents are clean."""
+    root = os.path.join(data_dir, "sf0.1")
+    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
+    rows = toxicity.toxicity_scores(spark, root).join(labels, "doc_id").where("held_out AND toxic IS NOT NULL").collect()
+    hits = sum(r.predicted == r.toxic == 1 for r in rows)
+    assert hits >= 0.9 * sum(r.toxic for r in rows) and hits >= 0.9 * sum(r.predicted for r in rows)
