@@ -102,7 +102,8 @@ class Words:
 def _phrases(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """``(phrase, text_key, at)``: each phrase that stands for a window, once per place.
 
-    A text with windows that no phrase can stand for also gives phrase 0, twice, at -1.
+    A text with windows that no phrase can stand for also gives its own key, twice, at -1:
+    that counts as a common phrase, so the text stays, and no two texts share it.
     """
     for batch in batches:
         keys = batch.column("text_key").to_numpy(zero_copy_only=False)
@@ -113,11 +114,10 @@ def _phrases(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
                 chosen = np.unique(chosen)
                 odd = np.repeat(np.unique(words.rows[words.windows[anyway]]), 2)
                 rows = words.rows[chosen]
-                none = np.zeros(len(odd), np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.append(grams[chosen].view(np.int64), none)),
+                    [pa.array(np.append(grams[chosen].view(np.int64), keys[first + odd])),
                      pa.array(keys[first + np.append(rows, odd)]),
-                     pa.array(np.append(chosen - words.first[rows], none - 1).astype(np.int32))],
+                     pa.array(np.append(chosen - words.first[rows], np.full(len(odd), -1)).astype(np.int32))],
                     ["phrase", "text_key", "at"])
 
 
