@@ -5,7 +5,8 @@ strings of the given length agree on one sampled position, that of their rarest-
 short lead, so only suffixes at leads that occur twice are sorted. They are dealt to
 buckets by ranges of their leading bytes, with splitters that Spark samples, and each
 bucket sorts its suffixes by one key after the other. Suffixes with one lead always
-share a bucket, so the neighbours of a suffix are never across a boundary.
+share a bucket, so the neighbours of a suffix are never across a boundary. The strings
+around a lead too common for one bucket are counted by Spark instead.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from dockflow.llm.texts import distinct_texts, text_key
 LEAD = 32
 #: Suffixes that a bucket sorts at a time.
 SORTED = 1 << 20
+#: Places that a lead may have to be sorted in one bucket: some 50 MB of text.
+CROWD = 1 << 16
 
 
 def _samples(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -57,32 +60,53 @@ def _leads(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
                 ["lead", "text_key", "at"])
 
 
+def _listed(batch: pa.RecordBatch, length: int) -> Iterator[tuple]:
+    """Per block its bytes and, for the listed places, the rows in ``batch``, the row's
+    start in the block, first and last start of the strings there, and the lead."""
+    for first, end, data, offsets in ta.text_blocks(batch.column("text")):
+        low, high, at, _ = _samples(data, offsets, length)
+        marks = np.zeros(len(data) + 1, bool)
+        for row, places in enumerate(batch.column("places").slice(first, end - first).to_pylist()):
+            marks[offsets[row] + np.array(places, np.int64)] = True
+        some = marks[at]
+        low, high, at = low[some], high[some], at[some]
+        rows = np.searchsorted(offsets, low, "right") - 1
+        yield data, first + rows, offsets[rows], low, high, at
+
+
 def _suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The text around each lead that occurs twice: all strings that it stands for."""
     for batch in batches:
         keys, copies = batch.column("text_key").to_numpy(), batch.column("copies").to_numpy()
-        for first, end, data, offsets in ta.text_blocks(batch.column("text")):
-            low, high, at, _ = _samples(data, offsets, length)
-            marks = np.zeros(len(data) + 1, bool)
-            for row, places in enumerate(batch.column("places").slice(first, end - first).to_pylist()):
-                marks[offsets[row] + np.array(places, np.int64)] = True
-            some = marks[at]
-            low, high, at = low[some], high[some], at[some]
-            rows = np.searchsorted(offsets, low, "right") - 1
+        for data, rows, begin, low, high, at in _listed(batch, length):
             text = data.tobytes()
             yield pa.RecordBatch.from_arrays(
-                [pa.array([text[a : a + LEAD] for a in at.tolist()], pa.binary()), pa.array(keys[first + rows]),
-                 pa.array(low - offsets[rows]), pa.array((at - low).astype(np.int32)), pa.array(copies[first + rows]),
+                [pa.array([text[a : a + LEAD] for a in at.tolist()], pa.binary()), pa.array(keys[rows]),
+                 pa.array(low - begin), pa.array((at - low).astype(np.int32)), pa.array(copies[rows]),
                  pa.array([text[a : b + length] for a, b in zip(low.tolist(), high.tolist())], pa.binary())],
                 ["lead", "text_key", "start", "ahead", "copies", "around"])
 
 
+def _strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """``(string, text_key, start, copies)`` for each string that a crowded lead stands for."""
+    for batch in batches:
+        keys, copies = batch.column("text_key").to_numpy(), batch.column("copies").to_numpy()
+        for data, rows, begin, low, high, _ in _listed(batch, length):
+            counts = high - low + 1
+            starts = np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)
+            strings = ta.span_hashes(ta.prefix_sums(ta.byte_codes(data)), starts, starts + length)
+            rows, begin = np.repeat(rows, counts), np.repeat(begin, counts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(strings.view(np.int64)), pa.array(keys[rows]), pa.array(starts - begin), pa.array(copies[rows])],
+                ["string", "text_key", "start", "copies"])
+
+
 def _repeated(around: list[bytes], ahead: np.ndarray, copies: np.ndarray, length: int) -> list[np.ndarray]:
     """For texts around one lead, which of their strings another suffix starts with too."""
     sizes = np.array([len(t) for t in around]) - length + 1
-    out = [np.full(n, c > 1) for n, c in zip(sizes, copies)]
+    out, firsts = np.repeat(copies > 1, sizes), np.cumsum(sizes) - sizes
     if len(around) == 1:
-        return out
+        return [out]
     # Equal strings have their lead at the same distance, so distances are sorted in turn.
     data = np.frombuffer(b"".join(around), np.uint8)
     cuts = np.concatenate([[0], np.cumsum([len(t) for t in around])])
@@ -96,9 +120,8 @@ def _repeated(around: list[bytes], ahead: np.ndarray, copies: np.ndarray, length
         place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + begin[owner]
         starts = cuts[owner] + place
         again = equal_suffixes(data, sums, starts, length)
-        for i in np.flatnonzero(np.bincount(owner[again], minlength=len(around))):
-            out[i][place[again & (owner == i)]] = True
-    return out
+        out[firsts[owner[again]] + place[again]] = True
+    return np.split(out, firsts[1:])
 
 
 def equal_suffixes(data: np.ndarray, sums: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -190,25 +213,37 @@ def _kept(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
             ["text_key", "kept", "n_bytes", "n_removed", "n_spans"])
 
 
-def unrepeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
+def unrepeated_bytes(docs: DataFrame, length: int = 400, crowd: int = CROWD) -> DataFrame:
     """``(text_key, kept, n_bytes, n_removed, n_spans)`` for each different text of ``docs``.
 
     A byte of a text's UTF-8 form goes if it lies in a string of ``length`` bytes that
     also starts at another place of the corpus, be it in the same text; all occurrences
     go. ``kept`` has the other bytes. Null texts count as empty, and texts shorter than
-    ``length`` stay whole. Strings are compared by 64-bit hashes.
+    ``length`` stay whole. Strings are compared by 64-bit hashes. Leads with more than
+    ``crowd`` places, such as those of a notice in a third of all texts, are not sorted in
+    one task: Spark counts their strings, with the same result.
     """
     texts = distinct_texts(docs)
     # All steps read the same columns, so that the texts are shuffled once for all.
     leads = texts.mapInArrow(
         partial(_leads, length=length), "lead long, text_key long, at long")
-    common = leads.groupBy("lead").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("lead")
-    places = leads.join(common, "lead", "left_semi").groupBy("text_key").agg(F.collect_list("at").alias("places"))
-    suffixes = texts.join(places, "text_key").mapInArrow(
+    common = leads.groupBy("lead").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+
+    def at_leads(which: str) -> DataFrame:
+        places = leads.join(common.where(which).select("lead"), "lead", "left_semi")
+        return texts.join(places.groupBy("text_key").agg(F.collect_list("at").alias("places")), "text_key")
+
+    suffixes = at_leads(f"n <= {crowd}").mapInArrow(
         partial(_suffixes, length=length),
         "lead binary, text_key long, start long, ahead int, copies long, around binary")
-    runs = (suffixes.repartitionByRange("lead").sortWithinPartitions("lead")
-            .mapInArrow(partial(_buckets, length=length), "text_key long, start long, end long")
+    sorted_runs = (suffixes.repartitionByRange("lead").sortWithinPartitions("lead")
+                   .mapInArrow(partial(_buckets, length=length), "text_key long, start long, end long"))
+    strings = at_leads(f"n > {crowd}").mapInArrow(
+        partial(_strings, length=length), "string long, text_key long, start long, copies long")
+    again = strings.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string")
+    counted_runs = (strings.where("copies = 1").join(again, "string", "left_semi")
+                    .select("text_key", "start", (F.col("start") + length).alias("end")))
+    runs = (sorted_runs.unionByName(counted_runs)
             .groupBy("text_key").agg(F.collect_list(F.struct("start", "end")).alias("runs")))
     return texts.join(runs, "text_key", "left").mapInArrow(
         partial(_kept, length=length), "text_key long, kept binary, n_bytes long, n_removed long, n_spans long")

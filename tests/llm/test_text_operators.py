@@ -77,12 +77,14 @@ def text_key_of(column: str):
     return F.col(column)
 
 
-def test_repeated_bytes(docs):
+@pytest.mark.parametrize("crowd", [suffix_dedup.CROWD, 3, 1])
+def test_repeated_bytes(docs, crowd):
+    """Whether leads are sorted in buckets, counted by Spark, or some of each."""
     rows = docs.collect()
     parts = [(r.text or "").encode() for r in rows]
     want = [(r.doc_id, len(p), sum(c), hashlib.sha256(bytes(b for b, gone in zip(p, c) if not gone)).hexdigest())
             for r, p, c in zip(rows, parts, _covered(parts, 90))]
-    kept = suffix_dedup.unrepeated_bytes(docs, 90)
+    kept = suffix_dedup.unrepeated_bytes(docs, 90, crowd)
     got = docs.select("doc_id", text_key().alias("key")).join(kept, kept["text_key"] == text_key_of("key"))
     got = [(r.doc_id, r.n_bytes, r.n_removed, hashlib.sha256(bytes(r.kept)).hexdigest()) for r in got.collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
