@@ -47,8 +47,11 @@ def nearest_points(points: DataFrame, targets: DataFrame, start_size: float = 0.
     can be. Points left open move to a grid twice as coarse. The coarsest grid's
     nine cells cover the globe, so every point ends with its true nearest
     target; ties go to the smaller target key. No step pairs every point with
-    every target.
+    every target. Targets also stand a full turn further on, so that neighbours
+    across the 180th meridian meet.
     """
+    turned = F.when(F.col("lng") < 0, F.col("lng") + 360).otherwise(F.col("lng") - 360)
+    targets = targets.select("target", "lat", F.explode(F.array("lng", turned)).alias("lng"))
     offsets = F.array(*[F.struct(F.lit(di).alias("di"), F.lit(dj).alias("dj"))
                         for di in (-1, 0, 1) for dj in (-1, 0, 1)])
     open_points = points

@@ -182,6 +182,38 @@ def test_demand_forecast_tracks_held_out_hours(spark, data_dir):
     assert hourly["forecast"].corr(hourly["actual"]) > 0.5
 
 
+def test_demand_forecast_covers_idle_hours_and_stations(spark):
+    """Made-up trips over ten days: one station busy at noon, one seldom used, one that opens late."""
+    from dockflow.operators.models import demand_forecast
+    from dockflow.operators.trips import prepare_trips
+    starts = [("1", day, 12) for day in range(1, 11) for _ in range(20)]
+    starts += [("2", 2, 3), ("3", 10, 12), ("1", 1, 0), ("1", 10, 23)]
+    rows = [(i, 600, i, None, None, None, f"{day:02d}/05/2023 {hour:02d}:30", station, "x", "f")
+            for i, (station, day, hour) in enumerate(starts)]
+    trips = prepare_trips(spark.createDataFrame(
+        rows, "rental_id long, duration long, bike_id long, end_date string, end_station_id string, "
+              "end_station_name string, start_date string, start_station_id string, "
+              "start_station_name string, extract_file string"))
+    tables = [spark.createDataFrame([], ", ".join(f"{c} string" for c in names.split())) for names in (
+        "ob_time id id_type met_domain_name version_num src_id wind_direction wind_speed air_temperature "
+        "visibility msl_pressure dewpoint rltv_hum meto_stmp_time",
+        "ob_end_time id id_type ob_hour_count version_num met_domain_name src_id prcp_amt prcp_dur meto_stmp_time")]
+    got = demand_forecast(trips, *tables).collect()
+    # The period has 240 hours; the last fifth begins within the 192nd.
+    assert len(got) == 3 * 48 and len({(r.station_id, r.hour) for r in got}) == len(got)
+    assert sum(r.actual for r in got) == 42
+    noon = {r.station_id: r.forecast for r in got if r.hour.hour == 12 and r.hour.day == 10}
+    assert noon[1] > 10 > noon[2] > 0 == noon[3]
+
+
+def test_nearest_points_across_the_180th_meridian(spark):
+    from dockflow.operators.geo import nearest_points
+    points = spark.createDataFrame([(1, -17.0, 179.9), (2, -17.0, -179.9), (3, 51.5, -0.1)], "key int, lat double, lng double")
+    targets = spark.createDataFrame(
+        [(1, -17.0, -179.95), (2, -17.0, 179.5), (3, 51.0, 0.3)], "target int, lat double, lng double")
+    assert {r.key: r.target for r in nearest_points(points, targets).collect()} == {1: 1, 2: 1, 3: 3}
+
+
 def test_trip_duration_model_learns_distance(spark, data_dir):
     # Made-up trips for this test: 30 stations on a line, riders at about 4 m/s,
     # so the stated duration follows the distance between the two stations.
