@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 from dockflow.llm import decontamination, packing, quality, quotations, repeated_passages, simhash, suffix_dedup, toxicity
@@ -99,6 +100,25 @@ def test_simhash_keeps_one_row_of_each_group(docs):
     assert kept.columns == docs.columns and kept.count() == len(set(by_id.values()))
 
 
+def test_simhash_groups_equal_all_pairs(spark, small_root):
+    """Fingerprints from their definition, compared with each other one by one."""
+    prints = {}
+    for row in spark.read.parquet(f"{small_root}/documents.parquet").collect():
+        lowered = re.sub("[A-Z]", lambda m: m[0].lower(), row.text or "")
+        words = re.findall("[^\x20\x09-\x0d]+", lowered)
+        shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        prints[row.doc_id] = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+    component = {i: i for i in prints}
+    links = [(a, b) for a in prints for b in prints if a < b and (prints[a] ^ prints[b]).bit_count() <= 3]
+    while any(component[a] != component[b] for a, b in links):
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    got = {r.doc_id: (r.fingerprint, r.component_id) for r in simhash.simhash_groups(spark, small_root).collect()}
+    assert got == {i: (f"{prints[i]:016x}", component[i]) for i in prints}
+    assert links
+
+
 def test_benchmark_items(spark):
     rng = random.Random(5)
     item = " ".join(_words(rng, 40))
