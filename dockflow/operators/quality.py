@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.functions.columns import whole_minutes, whole_seconds
-from dockflow.operators.trips import PARSED_COLUMNS, parsed_columns
+from dockflow.operators.trips import PARSED_COLUMNS, typed_columns, with_parsed_times
+from dockflow.session import keep_small
 
 RAW_JOURNEY_COLUMNS = ["rental_id", "duration", "bike_id", "end_date", "end_station_id",
                        "end_station_name", "start_date", "start_station_id",
@@ -22,7 +23,8 @@ def annotate_journeys(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     'bad_start_time', 'bad_start_station', 'bad_end_time', 'bad_end_station' and
     'negative_duration' that applies. Unreturned rentals (no end) are usable.
     """
-    with_parsed = raw.select(*RAW_JOURNEY_COLUMNS, *keep, F.struct(*parsed_columns()).alias("parsed"))
+    columns = [*RAW_JOURNEY_COLUMNS, *keep]
+    with_parsed = with_parsed_times(raw, columns).select(*columns, F.struct(*typed_columns()).alias("parsed"))
 
     def p(c: str):
         return F.col(f"parsed.{c}")
@@ -50,8 +52,8 @@ def deduplicate_journeys(raw: DataFrame) -> DataFrame:
     """One row per distinct export line, ignoring the file it came from.
 
     Lines are equal when every column but ``extract_file`` is equal (nulls equal
-    nulls); the kept line names the smallest file. A hash aggregate, combined
-    map-side, so repeats collapse before the shuffle.
+    nulls); the kept line names the smallest file. Repeats within one partition
+    collapse before the shuffle.
     """
     keys = [c for c in RAW_JOURNEY_COLUMNS if c != "extract_file"]
     return (raw.groupBy(*keys).agg(F.min("extract_file").alias("extract_file"))
@@ -61,11 +63,11 @@ def deduplicate_journeys(raw: DataFrame) -> DataFrame:
 def late_journeys(trips: DataFrame, days: int = 7) -> DataFrame:
     """Trip lines whose end lies more than ``days`` before the latest end in their file.
 
-    The latest end per file is a small aggregate (one row per export file)
-    joined back to the trips, instead of a window over each file's rows.
+    The latest end per file is a small aggregate (one row per export file). It is
+    saved first, so that Spark knows its size and need not shuffle the trips to join it.
     """
     ends = trips.where(F.col("end_ts").isNotNull())
-    file_end = ends.groupBy("extract_file").agg(F.max("end_ts").alias("file_end"))
+    file_end = keep_small(ends.groupBy("extract_file").agg(F.max("end_ts").alias("file_end")))
     late = (ends.join(file_end, "extract_file")
             .where(F.col("end_ts") < F.col("file_end") - F.make_dt_interval(F.lit(days))))
     return late.select("rental_id", "extract_file", "end_ts", "file_end",

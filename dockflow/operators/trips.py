@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.functions.columns import (
@@ -25,27 +27,32 @@ ACTIVITY_COLUMNS = [
 ]
 
 
-def parsed_columns(bucket_minutes: int = 10) -> list:
-    """The typed trip columns as expressions over the raw journeys columns."""
-    return _typed_columns(bucket_minutes)
+def with_parsed_times(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of raw journey lines, and both times in microseconds as ``_s_us`` and ``_e_us``.
 
+    The parsed values come out of a one-element generator: filters that later
+    test the times (for example ``start_ts IS NOT NULL``) then stay above the
+    parse instead of being pushed below it with the parse copied into them.
+    """
+    parsed = F.array(F.struct(time_micros("start_date", TRIP_TIME_FORMAT).alias("_s_us"),
+                              time_micros("end_date", TRIP_TIME_FORMAT).alias("_e_us")))
+    return raw.select(*columns, F.inline(parsed))
 
-def _typed_columns(bucket_minutes: int, start: Column | None = None,
-                   end: Column | None = None) -> list:
-    s = start if start is not None else time_micros("start_date", TRIP_TIME_FORMAT)
-    e = end if end is not None else time_micros("end_date", TRIP_TIME_FORMAT)
+
+def typed_columns(bucket_minutes: int = 10) -> list:
+    """The typed trip columns as expressions over :func:`with_parsed_times`."""
     return [
         F.col("rental_id").cast("bigint").alias("rental_id"),
         F.col("duration").cast("bigint").alias("duration_s"),
         F.col("bike_id").cast("bigint").alias("bike_id"),
-        micros_to_time(s).alias("start_ts"),
-        micros_to_time(e).alias("end_ts"),
+        micros_to_time(F.col("_s_us")).alias("start_ts"),
+        micros_to_time(F.col("_e_us")).alias("end_ts"),
         parse_station_id("start_station_id").alias("start_station_id"),
         parse_station_id("end_station_id").alias("end_station_id"),
         F.col("start_station_name"),
         F.col("end_station_name"),
-        micros_to_time(s, bucket_minutes).alias("start_bucket"),
-        micros_to_time(e, bucket_minutes).alias("end_bucket"),
+        micros_to_time(F.col("_s_us"), bucket_minutes).alias("start_bucket"),
+        micros_to_time(F.col("_e_us"), bucket_minutes).alias("end_bucket"),
         F.col("extract_file"),
     ]
 
@@ -61,13 +68,7 @@ def prepare_trips(raw: DataFrame, bucket_minutes: int = 10) -> DataFrame:
     if 60 % bucket_minutes:
         raise ValueError("bucket_minutes must divide 60")
     raws = [c for c in raw.columns if c not in ("_s_us", "_e_us")]
-    # The parsed values come out of a one-element generator: filters that later
-    # test the times (for example ``start_ts IS NOT NULL``) then stay above the
-    # parse instead of being pushed below it with the parse copied into them.
-    parsed = F.array(F.struct(time_micros("start_date", TRIP_TIME_FORMAT).alias("_s_us"),
-                              time_micros("end_date", TRIP_TIME_FORMAT).alias("_e_us")))
-    micros = raw.select(*raws, F.inline(parsed))
-    return micros.select(*_typed_columns(bucket_minutes, F.col("_s_us"), F.col("_e_us")))
+    return with_parsed_times(raw, raws).select(*typed_columns(bucket_minutes))
 
 
 def trip_endpoints(trips: DataFrame, side: str) -> DataFrame:
