@@ -3,96 +3,91 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
-from functools import partial
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from dockflow.functions.columns import as_instant, as_wall_clock
+from dockflow.sinks.tables import delete_path, read_or_empty
+from dockflow.sinks.writers import overwrite_partitions
 from dockflow.streaming.jobs import _start
 
 RENTAL_EVENTS_SCHEMA = StructType([
     StructField("rental_id", LongType()), StructField("kind", StringType()), StructField("at", TimestampNTZType()),
     StructField("bike_id", LongType()), StructField("station_id", LongType())])
 
-_ALERT = "rental_id long, bike_id long, station_id long, started_us long"
-#: Start and last return in microseconds, bike and station; once settled, a rental stays so.
-_STATE = "started_us long, returned_us long, bike_id long, station_id long, settled boolean"
+_ALERTS = StructType([
+    StructField("rental_id", LongType()), StructField("bike_id", LongType()), StructField("station_id", LongType()),
+    StructField("started_at", TimestampNTZType()), StructField("due_at", TimestampNTZType())])
+#: What is known of a rental after a batch. ``status`` is 'open', 'back' or 'overdue'.
+_RENTALS = StructType([*_ALERTS, StructField("returned_at", TimestampNTZType()), StructField("batch", LongType()),
+                       StructField("status", StringType())])
 
 
-def _least(known: int | None, values: pd.Series) -> int | None:
-    found = [int(v) for v in values.dropna()] + ([] if known is None else [known])
-    return min(found, default=None)
+def follow_rentals(events: DataFrame, limit: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """One row per rental with its first start, its due time and its status.
 
-
-def _watch(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState, limit_us: int) -> Iterator[pd.DataFrame]:
-    """Follow one rental: set its timer at the start, and raise the alert when it runs out."""
-    started, returned, bike, station, settled = state.get if state.exists else (None, None, None, None, False)
-    for events in frames:
-        if settled:
-            continue
-        starts = events[events["kind"] == "start"]
-        if started is None and len(starts):
-            started = int(starts["at_us"].min())
-        first = starts[starts["at_us"] == started]
-        bike, station = _least(bike, first["bike_id"]), _least(station, first["station_id"])
-        returns = events.loc[events["kind"] == "return", "at_us"]
-        if started is None:
-            # A return may share its minute with a start that is yet to come.
-            returned = max([int(r) for r in returns] + ([] if returned is None else [returned]), default=None)
-        else:
-            settled = bool(returns.between(started, started + limit_us).any()) or returned == started
-    now_us = state.getCurrentWatermarkMs() * 1000
-    overdue = started is not None and not settled and (state.hasTimedOut or started + limit_us < now_us)
-    if overdue:
-        yield pd.DataFrame({name: pd.array([value], "Int64") for name, value in (
-            ("rental_id", key[0]), ("bike_id", bike), ("station_id", station), ("started_us", started))})
-    settled = settled or overdue
-    if started is None and state.hasTimedOut:
-        state.remove()
-        return
-    state.update((started, returned, bike, station, settled))
-    if not settled:
-        until = returned if started is None else started + limit_us
-        state.setTimeoutTimestamp(max(until, now_us) // 1000 + (started is None))
-
-
-def overdue_rentals(events: DataFrame, limit: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
-    """One row per rental that no return ends within ``limit`` of its first start.
-
-    ``events`` is a stream of starts and returns in order of their time ``at``, to the
-    minute. The alert is raised when the stream's time passes the due time, whether or not
-    the rental is heard of again; a bike that comes back later changes nothing, and neither
-    do repeated events. Rentals without a start give none. Each rental leaves a small mark
-    in the state, so that a start sent again later is not taken for a new one.
+    A rental is 'back' if a return lies within ``limit`` of its first start, 'overdue' if
+    none does and ``events`` hold one later than the due time, and 'open' otherwise. A
+    return without a start is open while its start may still come within the same minute.
     """
-    limit_us = limit // dt.timedelta(microseconds=1)
-    # A second's delay keeps events of the newest minute that come in the next batch.
-    timed = (events.where(F.col("rental_id").isNotNull() & F.col("at").isNotNull())
-             .withColumn("event_time", as_instant("at")).withWatermark("event_time", "1 second"))
-    alerts = (timed.select("rental_id", "kind", "bike_id", "station_id", "event_time",
-                           F.unix_micros("event_time").alias("at_us"))
-              .groupBy("rental_id").applyInPandasWithState(
-                  partial(_watch, limit_us=limit_us), _ALERT, _STATE, "append", GroupStateTimeout.EventTimeTimeout))
-    moment = lambda us: as_wall_clock(F.timestamp_micros(us))
-    return alerts.select("rental_id", "bike_id", "station_id", moment(F.col("started_us")).alias("started_at"),
-                         moment(F.col("started_us") + limit_us).alias("due_at"))
+    start, back = F.col("kind") == "start", F.col("kind") == "return"
+    first = F.min(F.when(start, F.col("at"))).over(Window.partitionBy("rental_id"))
+    now = events.agg(F.max("at")).scalar()
+    at_first = start & (F.col("at") == F.col("started_at"))
+    due = F.col("started_at") + F.lit(limit)
+    rentals = (events.where(F.col("rental_id").isNotNull() & F.col("at").isNotNull())
+               .withColumn("started_at", first).withColumn("due_at", due)
+               .groupBy("rental_id").agg(
+                   F.min(F.when(at_first, F.col("bike_id"))).alias("bike_id"),
+                   F.min(F.when(at_first, F.col("station_id"))).alias("station_id"),
+                   F.min("started_at").alias("started_at"), F.min("due_at").alias("due_at"),
+                   F.max(F.when(back, F.col("at"))).alias("returned_at"),
+                   F.max(back & F.col("at").between(F.col("started_at"), F.col("due_at"))).alias("in_time")))
+    status = F.when(F.col("in_time"), "back").when(F.col("due_at") < now, "overdue").otherwise("open")
+    return (rentals.withColumn("status", status).drop("in_time")
+            .where(F.col("started_at").isNotNull() | (F.col("returned_at") >= now)))
 
 
 def start_overdue_alerts(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                          limit: dt.timedelta = dt.timedelta(hours=24), files_per_batch: int = 1,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Append alerts to a Parquet table as event files arrive in ``source``.
+    """Append an alert to a Parquet table for each rental that no return ends within ``limit``.
+
+    Files in ``source`` hold starts and returns in order of their time ``at``, to the minute.
+    The alert is raised when the stream's time passes the due time, whether or not the rental
+    is heard of again; a bike that comes back later changes nothing, and neither do repeated
+    events. Rentals without a start give none.
 
-    Open rentals and their timers live in the checkpoint, and the table takes each batch
-    once, so a restart neither loses nor repeats an alert.
+    What each batch finds out is stored below ``checkpoint`` under its number: open rentals,
+    which the next batch takes up, and the ids of settled ones, so that a start sent again
+    later is not taken for a new one. A batch repeated after a stop finds the same rentals
+    and appends only alerts that the table lacks, so none is lost or repeated.
     """
+    state = f"{checkpoint}/_rentals"
     events = (spark.readStream.schema(RENTAL_EVENTS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .option("latestFirst", False).parquet(source))
-    writer = overdue_rentals(events, limit).writeStream.outputMode("append").format("parquet").option("path", table_path)
-    return _start(writer, checkpoint, trigger)
+    written: set[int] = set()
+
+    def run(arrived: DataFrame, batch_id: int) -> None:
+        session = arrived.sparkSession
+        known = read_or_empty(session, state, _RENTALS)
+        before = known.where((F.col("batch") == batch_id - 1) & (F.col("status") == "open"))
+        settled = known.where((F.col("batch") < batch_id) & (F.col("status") != "open")).select("rental_id")
+        waiting = before.select(F.inline(F.array(
+            F.struct("rental_id", F.lit("start").alias("kind"), F.col("started_at").alias("at"), "bike_id", "station_id"),
+            F.struct("rental_id", F.lit("return").alias("kind"), F.col("returned_at").alias("at"), "bike_id", "station_id"))))
+        followed = follow_rentals(arrived.unionByName(waiting), limit).join(settled, "rental_id", "left_anti")
+        overwrite_partitions(followed.withColumn("batch", F.lit(batch_id).cast("long")).select(*_RENTALS.names),
+                             state, ("batch", "status"))
+        written.add(batch_id)
+        overdue = (session.read.schema(_RENTALS).parquet(state)
+                   .where((F.col("batch") == batch_id) & (F.col("status") == "overdue")).select(*_ALERTS.names))
+        raised = read_or_empty(session, table_path, _ALERTS).select("rental_id")
+        overdue.join(raised, "rental_id", "left_anti").write.mode("append").parquet(table_path)
+        if batch_id - 2 in written:
+            # Later batches need only the settled rentals of that one.
+            delete_path(session, f"{state}/batch={batch_id - 2}/status=open")
+
+    return _start(events.writeStream.foreachBatch(run), checkpoint, trigger)

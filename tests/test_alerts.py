@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from dockflow.streaming.alerts import RENTAL_EVENTS_SCHEMA, start_overdue_alerts
 
@@ -26,3 +27,21 @@ def test_alerts_follow_the_streams_time(spark, tmp_dir):
         rows = [tuple(r) for r in spark.read.parquet(f"{tmp_dir}/out").collect()] if n else []
         assert len(rows) == len(set(rows)) and set(rows) - seen == new, n
         seen |= new
+
+
+def test_many_rentals_are_followed_together(spark, tmp_dir):
+    # Made-up events: 150,000 bikes leave within an hour, and every tenth never comes back.
+    rentals = spark.range(150_000).selectExpr("id AS rental_id", "timestamp_ntz'2023-05-01 08:00:00' + make_dt_interval(0, 0, CAST(id % 60 AS INT)) AS at")
+    starts = rentals.selectExpr("rental_id", "'start' AS kind", "at", "rental_id + 1 AS bike_id", "5L AS station_id")
+    returns = rentals.where("rental_id % 10 > 0").selectExpr(
+        "rental_id", "'return' AS kind", "at + INTERVAL '2' HOUR AS at", "rental_id + 1 AS bike_id", "6L AS station_id")
+    end = spark.createDataFrame([(-1, "return", T(2023, 5, 3), 1, 1)], RENTAL_EVENTS_SCHEMA)
+    for events in (starts, returns, end):
+        events.coalesce(1).write.mode("append").parquet(f"{tmp_dir}/in")
+    began = time.monotonic()
+    start_overdue_alerts(spark, f"{tmp_dir}/in", f"{tmp_dir}/out", f"{tmp_dir}/state").awaitTermination()
+    # Work done rental by rental takes minutes here.
+    assert time.monotonic() - began < 60
+    alerts = spark.read.parquet(f"{tmp_dir}/out")
+    assert alerts.count() == alerts.select("rental_id").distinct().count() == 15_000
+    assert alerts.where("rental_id % 10 = 0 AND bike_id = rental_id + 1 AND station_id = 5 AND due_at = started_at + INTERVAL '1' DAY").count() == 15_000
