@@ -7,10 +7,9 @@ all others stay, also those that a few pages quote from each other.
 
 Runs are matched by hashes of all windows of ``RUN`` words. Shuffling a row per word
 would move several times the input, so windows are first narrowed down: equal windows
-have the same anchor, their least-hashed few words, and only windows whose anchor occurs
-on an eighth of a host's witnesses are counted. Witnesses are some 256 pages, chosen by a
-hash of their text, or all pages of a smaller host: a run on most pages is on half of them,
-and falls below an eighth once in 10^20 times or less.
+have the same anchor, their least-hashed few words, so an anchor is on every page that has
+the window. Anchors are counted on all pages, and only windows whose anchor is on most pages
+of the host are counted themselves.
 """
 
 from __future__ import annotations
@@ -32,8 +31,6 @@ from dockflow.llm.texts import saved
 RUN = 8
 #: Fewer pages than this say nothing about a host.
 FEWEST_PAGES = 3
-#: Pages of a host, on average, in which runs to be counted on all its pages are found.
-WITNESSES = 256
 #: Words of an anchor.
 ANCHOR = 4
 #: Bits of the table of shared anchors, and of each part of it that one task fills. A full
@@ -67,7 +64,7 @@ _SCOPES = frozenset("ul ol dl menu table button object".split())
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 #: Blocks hold no white space but blanks between their words.
 _BLANK = np.arange(256) == 32
-_FORTY = np.uint64((1 << 40) - 1)
+_LOW = np.uint64((1 << 32) - 1)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*\"?true", re.IGNORECASE)
 
 
@@ -210,18 +207,21 @@ def _windows(batch: pa.RecordBatch, run: int) -> Iterator[tuple[np.ndarray, ...]
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[pa.RecordBatch]:
-    """``(anchor, least)`` once for each anchor of a page; ``least`` pages must have it."""
+    """Each anchor of a page once: 32 bits of its hash, below the binary logarithm of the pages that must have it.
+
+    Rounding that number down and shortening the hash let more windows through, never
+    fewer, and the rows shuffle in less space.
+    """
     for batch in batches:
-        least = np.maximum(FEWEST_PAGES, np.minimum(batch.column("n_pages").to_numpy(), WITNESSES) // 8)
+        least = np.maximum(FEWEST_PAGES, batch.column("n_pages").to_numpy() // 2 + 1)
+        power = np.log2(least).astype(np.uint64) << np.uint64(32)
         for rows, _, _, anchors in _windows(batch, run):
-            # Forty bits suffice to narrow down, and shuffle in less space.
-            anchors = anchors & _FORTY
+            anchors = anchors & _LOW | power[rows]
             order = np.lexsort((anchors, rows))
             rows, anchors = rows[order], anchors[order]
             new = np.ones(len(rows), bool)
             new[1:] = (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchors[new].view(np.int64)), pa.array(least[rows[new]].astype(np.int32))], ["anchor", "least"])
+            yield pa.RecordBatch.from_arrays([pa.array(anchors[new].view(np.int64))], ["anchor"])
 
 
 def _table_part(bits: pa.Table) -> pa.Table:
@@ -267,16 +267,15 @@ def main_texts(pages: DataFrame, run: int = RUN) -> DataFrame:
     """
     number = pages.schema["page_id"].dataType.simpleString()
     parsed = saved(pages.select("page_id", "url", "html").mapInArrow(
-        _parsed, f"page_id {number}, url string, text string"), "pages")
+        _parsed, f"page_id {number}, url string, text string"), "pages", "zstd")
     host = F.xxhash64(F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#:]+)", 1), F.lit(""))))
     parsed = parsed.withColumn("host", host).withColumn("page", F.xxhash64("text", "host"))
     # Stored, so that Spark knows their sizes and moves the texts only where these are large.
     hosts = saved(parsed.groupBy("host").agg(F.count_distinct("page").alias("n_pages"))
                   .where(F.col("n_pages") >= FEWEST_PAGES), "hosts")
     texts = parsed.select("host", "page", "text").join(hosts, "host")
-    witness = F.pmod("page", F.lit(1 << 31)) * F.col("n_pages") < (WITNESSES << 31)
-    anchors = (texts.where(witness).mapInArrow(partial(_anchors, run=run), "anchor long, least int")
-               .groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("least").alias("least")).where("n >= least"))
+    anchors = (texts.mapInArrow(partial(_anchors, run=run), "anchor long").groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
+               .where("n >= shiftleft(1L, CAST(shiftright(anchor, 32) AS INT))"))
     parts = (anchors.select((F.col("anchor") % BITS).alias("bit")).distinct()
              .groupBy(F.floor(F.col("bit") / PART_BITS)).applyInArrow(_table_part, "part long, marks binary").toArrow())
     table = np.zeros((BITS // PART_BITS, PART_BITS // 8), np.uint8)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from dockflow.llm import embedding_join, main_text
 
@@ -69,6 +70,18 @@ def test_common_runs_against_all_windows(spark):
     assert removed and kept
 
 
+def test_a_run_counts_on_whichever_pages_it_stands(spark):
+    """A run on just over half of a large host's pages goes, also if their hashes are all alike."""
+    # Made-up pages; those with the notice all have hashes in the upper part of the range.
+    notice = "our offices stay closed on all public holidays"
+    pages = (spark.range(3000).selectExpr("id AS page_id", "concat('http://a.org/', id) AS url",
+                                          f"if(id < 2000, concat('story ', id, ' {notice}'), concat('story ', id)) AS html")
+             .withColumn("hash", F.expr("pmod(xxhash64(html, xxhash64('a.org')), 2147483648L) / (2147483648L)")))
+    pages = pages.where("page_id < 2000 AND hash > 0.45").limit(401).unionByName(pages.where("page_id >= 2000").limit(400))
+    texts = [r.text for r in main_text.main_texts(pages.drop("hash")).collect()]
+    assert len(texts) == 801 and not any("offices" in text for text in texts)
+
+
 def test_articles_of_a_table_stay_whole(spark, data_dir):
     pages = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet")
     rows = pages.collect()
