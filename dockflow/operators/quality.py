@@ -52,11 +52,12 @@ def deduplicate_journeys(raw: DataFrame) -> DataFrame:
     """One row per distinct export line, ignoring the file it came from.
 
     Lines are equal when every column but ``extract_file`` is equal (nulls equal
-    nulls); the kept line names the smallest file. Repeats within one partition
-    collapse before the shuffle.
+    nulls); the kept line names the smallest file. Most lines are distinct, so they
+    are dealt out by their values before any are grouped: a task then holds the
+    distinct lines of one small part instead of those of a large stretch of a file.
     """
     keys = [c for c in RAW_JOURNEY_COLUMNS if c != "extract_file"]
-    return (raw.groupBy(*keys).agg(F.min("extract_file").alias("extract_file"))
+    return (raw.repartition(*keys).groupBy(*keys).agg(F.min("extract_file").alias("extract_file"))
             .select(*RAW_JOURNEY_COLUMNS))
 
 
