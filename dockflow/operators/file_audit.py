@@ -14,9 +14,10 @@ def export_file_audit(raw: DataFrame, stations: DataFrame) -> DataFrame:
     A rental is new to the first file, by name, that holds it. ``bad_lines`` fail the checks
     of :func:`dockflow.operators.quality.annotate_journeys`; ``unplaced_lines`` touch no
     listed station at either end. Equal lines are counted before anything else, so each is
-    parsed once, and every later step sees one row per file and rental.
+    parsed once, and every later step sees one row per file and rental. Most lines are
+    distinct, so they are dealt out by their values first and each task holds a small part.
     """
-    distinct = raw.groupBy(*RAW_JOURNEY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    distinct = raw.repartition(*RAW_JOURNEY_COLUMNS).groupBy(*RAW_JOURNEY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     parsed = annotate_journeys(distinct, keep=["copies"])
     for side in ("start", "end"):
         known = stations.select(F.col("id").alias(f"_{side}_id")).where(F.col(f"_{side}_id").isNotNull()).distinct()
