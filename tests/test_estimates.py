@@ -253,3 +253,19 @@ def test_trip_duration_model_on_tables(spark, data_dir):
     err = np.abs(np.log(pdf["predicted_s"]) - np.log(pdf["duration_s"])).mean()
     flat = np.abs(np.log(pdf["duration_s"].median()) - np.log(pdf["duration_s"])).mean()
     assert err < 1.05 * flat
+
+
+class Seen(Exception):
+    """Ends a training once its input has been looked at."""
+
+
+def test_clusters_are_trained_on_stored_profiles(spark, data_dir, monkeypatch):
+    from dockflow.operators import models
+
+    def fit(self, data):
+        raise Seen(data.inputFiles())
+
+    monkeypatch.setattr(models.Pipeline, "fit", fit)
+    with pytest.raises(Seen) as seen:
+        nm.station_clusters(spark, f"{data_dir}/sf0.001")
+    assert not [f for f in seen.value.args[0] if "journeys" in f]
