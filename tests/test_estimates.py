@@ -259,6 +259,20 @@ class Seen(Exception):
     """Ends a training once its input has been looked at."""
 
 
+def test_more_trips_make_more_training_tasks(spark, data_dir, monkeypatch):
+    from dockflow.operators import models
+
+    def fit(self, data):
+        raise Seen(data.count(), data.rdd.getNumPartitions())
+
+    monkeypatch.setattr(models, "TRAINING_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(models.GBTRegressor, "fit", fit)
+    with pytest.raises(Seen) as seen:
+        nm.trip_duration_model(spark, f"{data_dir}/sf0.001")
+    rows, tasks = seen.value.args
+    assert rows > 1000 and tasks >= rows / 100
+
+
 def test_clusters_are_trained_on_stored_profiles(spark, data_dir, monkeypatch):
     from dockflow.operators import models
 
