@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 )
 
 from dockflow.operators import trips as tr
-from dockflow.session import scratch_path
+from dockflow.session import keep_small, scratch_path
 from dockflow.sinks.tables import (
     Ledger,
     in_partitions,
@@ -147,7 +147,8 @@ def update_activity_incrementally(spark: SparkSession, raw_trips: DataFrame,
     ledger = Ledger(spark, f"{state_path}/ledger")
     done = ledger.done().select(F.col("batch_id").alias("extract_file"))
     new_raw = raw_trips.join(done, "extract_file", "left_anti")
-    new_files = new_raw.select("extract_file").distinct()
+    # The names are few and needed at every step; the lines are read once to find them.
+    new_files = keep_small(new_raw.select("extract_file").distinct())
     n_new = new_files.count()
     if n_new == 0:
         return 0
@@ -155,7 +156,7 @@ def update_activity_incrementally(spark: SparkSession, raw_trips: DataFrame,
     counts_path = f"{state_path}/counts"
     overwrite_partitions(counts, counts_path, MONTH_FILE)
     stored = spark.read.parquet(counts_path)
-    days = touched(stored.join(new_files, "extract_file", "left_semi"), DAILY)
+    days = keep_small(touched(in_partitions(stored, new_files, ("extract_file",)), DAILY))
     months = days.select("year", "month").distinct()
     all_counts = in_partitions(in_partitions(stored, months, ("year", "month")), days, DAILY)
     overwrite_partitions(_activity_from_counts(all_counts, stations), table_path, DAILY)
